@@ -1,0 +1,51 @@
+"""Copy-on-write tables for micro-batch upserts.
+
+A table is a Parquet folder partitioned by ``version``; readers take the
+highest version. A micro-batch reads the latest version at or below its own
+number, merges, and writes ``version = batch + 1`` with dynamic partition
+overwrite. Replaying a batch after a failure therefore rewrites the same
+version from the same input: no record is lost or applied twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def latest_version(spark: SparkSession, path: str, at_most: int | None = None) -> int | None:
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if at_most is not None:
+        df = df.where(F.col("version") <= at_most)
+    row = df.agg(F.max("version").alias("v")).first()
+    return None if row is None or row.v is None else int(row.v)
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+
+
+def read_latest(spark: SparkSession, path: str, empty: DataFrame | None = None,
+                at_most: int | None = None) -> tuple[DataFrame | None, int]:
+    v = latest_version(spark, path, at_most)
+    if v is None:
+        return empty, 0
+    return read_version(spark, path, v), v
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    (df.withColumn("version", F.lit(version))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(path))
+
+
+def read_version_or_empty(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """The rows of one version; None when the table has never been written."""
+    try:
+        return read_version(spark, path, version)
+    except AnalysisException:
+        return None

@@ -72,12 +72,18 @@ def _misra_gries(capacity: int, stop: frozenset):
                 summary = summary[summary > 0]
         out = pd.DataFrame({"term": summary.index.astype(object), "count": summary.values.astype("int64"),
                             "total": pd.Series([None] * len(summary), dtype="Int64")})
-        yield pd.concat([out, pd.DataFrame({"term": [None], "count": pd.Series([0], dtype="int64"),
-                                            "total": pd.Series([total], dtype="Int64")})],
-                        ignore_index=True)
+        yield from _chunks(out)
+        yield pd.DataFrame({"term": [None], "count": pd.Series([0], dtype="int64"),
+                            "total": pd.Series([total], dtype="Int64")})
     return run
 
 
+def _chunks(pdf: pd.DataFrame, size: int = 4096) -> Iterator[pd.DataFrame]:
+    """Yield a frame in slices, keeping each Arrow batch small."""
+    for start in range(0, len(pdf), size):
+        yield pdf.iloc[start:start + size].reset_index(drop=True)
+
+
 def heavy_terms(fragments: DataFrame, stop_words: list[str], work_dir: str, phi: float = 0.001,
                 eps: float = 0.0001) -> DataFrame:
     """Terms whose share of all term occurrences is at least ``phi``, with counts
@@ -120,6 +126,25 @@ _NEIGHBOR_SCHEMA = StructType([
 ])
 
 
+def _cells_knn(k: int, dims: int):
+    """Per partition of rows sorted by cell: exact k-NN inside each cell."""
+    knn = _block_knn(k, dims)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = []
+        current = None
+        for pdf in batches:
+            for cell, part in pdf.groupby("cell", sort=False):
+                if current is not None and cell != current:
+                    yield from _chunks(knn(pd.concat(pending, ignore_index=True)))
+                    pending = []
+                current = cell
+                pending.append(part[["asin", "vec"]])
+        if pending:
+            yield from _chunks(knn(pd.concat(pending, ignore_index=True)))
+    return run
+
+
 def _block_knn(k: int, dims: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ids = pdf["asin"].to_numpy()
@@ -194,7 +219,11 @@ def approx_neighbors(vectors: DataFrame, k: int = 10, tables: int = 6, block_siz
                 parts.append(F.floor(F.col(f"p{t}_{j}") / F.lit(width) + F.lit(float(shift[t][j]))))
         cell_cols.append(F.concat_ws(":", *[p.cast("string") for p in parts]))
     cells = projected.select("asin", "vec", F.explode(F.array(*cell_cols)).alias("cell"))
-    found = cells.groupBy("cell").applyInPandas(_block_knn(k, dims), _NEIGHBOR_SCHEMA)
+    # Rows of a cell are brought together by hash partitioning and sorting on
+    # the cell, then each partition is scanned cell by cell.
+    n_parts = max(1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = cells.repartition(n_parts, "cell").sortWithinPartitions("cell")
+    found = ordered.mapInPandas(_cells_knn(k, dims), _NEIGHBOR_SCHEMA)
     best = found.groupBy("asin", "neighbor").agg(F.min("distance").alias("distance"))
     w = Window.partitionBy("asin").orderBy(F.asc("distance"), F.asc("neighbor"))
     return (best.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)

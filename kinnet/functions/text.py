@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from kinnet.functions.porter import stem
 
@@ -38,7 +41,26 @@ def keep_term(t: Column) -> Column:
     return (F.length(t) > 1) & ~t.rlike(DIGITS_PATTERN)
 
 
+_STEMMABLE = re.compile(STEMMABLE_PATTERN)
+
+
+@lru_cache(maxsize=1 << 20)
+def stem_token(token: str) -> str:
+    """The stem of an a-z token; any other token is returned unchanged.
+
+    Cached per Python worker, so each distinct word is stemmed about once per
+    executor however often it occurs.
+    """
+    return stem(token) if _STEMMABLE.match(token) else token
+
+
 @F.pandas_udf(StringType())
 def porter_stem(words: pd.Series) -> pd.Series:
-    """Arrow-batched Porter stemming of a column of distinct a-z words."""
-    return words.map(stem)
+    """Arrow-batched stemming of a column of tokens (non a-z tokens unchanged)."""
+    return words.map(stem_token)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def porter_stem_array(token_lists: pd.Series) -> pd.Series:
+    """Arrow-batched stemming of token arrays, keeping length and order."""
+    return token_lists.map(lambda ts: [stem_token(t) for t in ts])

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinnet.operators.models import (
-    N_TOPICS, THRESHOLD, PairModel, feature_names, fit_pair_model, relation_weight,
-    reverse_directed, variance_weight,
+    N_TOPICS, THRESHOLD, ModelInputError, PairModel, feature_names, fit_pair_model,
+    relation_weight, reverse_directed, variance_weight,
 )
 
 
@@ -56,10 +56,31 @@ def fit_example_model(examples: DataFrame, task: str, view: str, k: int = N_TOPI
     return fit_pair_model(rows, f"{task}_{view}", feature_names(view, k), check=check)
 
 
+def fit_many(examples: DataFrame, names, k: int = N_TOPICS, check: bool = True) -> dict:
+    """Fit several models at once: each fit is a series of small Spark jobs, so
+    submitting them from threads keeps the cluster busy. Returns name ->
+    PairModel, or name -> ModelInputError for a model whose input failed."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(name):
+        task, view = name.split("_")
+        try:
+            return name, fit_example_model(examples, task, view, k, check)
+        except ModelInputError as err:
+            return name, err
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return dict(pool.map(one, names))
+
+
 def fit_all(examples: DataFrame, k: int = N_TOPICS, check: bool = True) -> dict[str, PairModel]:
     """The four models; a model whose input fails the checks raises ModelInputError."""
-    return {f"{t}_{v}": fit_example_model(examples, t, v, k, check)
-            for t in ("relation", "type") for v in ("undirected", "directed")}
+    out = fit_many(examples, [f"{t}_{v}" for t in ("relation", "type")
+                              for v in ("undirected", "directed")], k, check)
+    for m in out.values():
+        if isinstance(m, Exception):
+            raise m
+    return out
 
 
 def align_pair_features(examples: DataFrame, k: int = N_TOPICS, task: str | None = None) -> DataFrame:

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from kinnet.functions.porter import stem
-from kinnet.functions.text import keep_term, tokens
+from kinnet.functions.text import stem_token, tokens
 
 # --- distinct reviewers -------------------------------------------------------
 
@@ -44,15 +43,6 @@ _SUMMARY_SCHEMA = StructType([
 
 
 def _misra_gries(capacity: int, stop: frozenset):
-    memo: dict[str, str] = {}
-
-    def to_term(tok: str) -> str:
-        t = memo.get(tok)
-        if t is None:
-            t = stem(tok) if tok.isascii() and tok.isalpha() and tok.islower() else tok
-            memo[tok] = t
-        return t
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         total = 0
@@ -60,7 +50,7 @@ def _misra_gries(capacity: int, stop: frozenset):
             counts = pdf["token"].value_counts()
             if stop:
                 counts = counts[~counts.index.isin(stop)]
-            terms = counts.index.map(to_term)
+            terms = counts.index.map(stem_token)
             counts.index = terms
             keep = [len(t) > 1 and not (t.isascii() and t.isdigit()) for t in terms]
             counts = counts[keep].groupby(level=0).sum()

@@ -72,12 +72,9 @@ def fit_all_models(spark: SparkSession, exdf: DataFrame, model_dir: str) -> tupl
     """Fit, check and save the four models. A model whose input fails the checks
     is reported (not saved) and the others still run."""
     models, failures = {}, {}
-    for name in MODEL_NAMES:
-        task, view = name.split("_")
-        try:
-            m = ex.fit_example_model(exdf, task, view, N_TOPICS)
-        except ModelInputError as err:
-            failures[name] = str(err)
+    for name, m in ex.fit_many(exdf, list(MODEL_NAMES), N_TOPICS).items():
+        if isinstance(m, ModelInputError):
+            failures[name] = str(m)
             continue
         save_model(m, f"{model_dir}/{name}")
         models[name] = m
@@ -95,11 +92,10 @@ def fit_all_models_job(spark: SparkSession, base_dir: str, model_dir: str | None
 
 
 def _models(spark, base_dir, names=MODEL_NAMES) -> dict[str, PairModel]:
-    exdf = examples(spark, base_dir)
-    out = {}
-    for name in names:
-        task, view = name.split("_")
-        out[name] = ex.fit_example_model(exdf, task, view, N_TOPICS)
+    out = ex.fit_many(examples(spark, base_dir), list(names), N_TOPICS)
+    for m in out.values():
+        if isinstance(m, Exception):
+            raise m
     return out
 
 
@@ -147,13 +143,18 @@ def type_error_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.type_error(classify_type_job(spark, base_dir))
 
 
+def _fit_and_save(exdf: DataFrame, task: str, out_dir: str) -> dict:
+    models = ex.fit_many(exdf, [f"{task}_undirected", f"{task}_directed"], N_TOPICS)
+    for name, m in models.items():
+        if isinstance(m, Exception):
+            raise m
+        save_model(m, f"{out_dir}/models/{name}")
+    return models
+
+
 def train_relation_model(spark: SparkSession, exdf: DataFrame, out_dir: str) -> dict:
     """Fit and save both relation models, write scores above 0.2, report the error."""
-    models = {}
-    for view in ("undirected", "directed"):
-        m = ex.fit_example_model(exdf, "relation", view, N_TOPICS)
-        save_model(m, f"{out_dir}/models/{m.name}")
-        models[m.name] = m
+    models = _fit_and_save(exdf, "relation", out_dir)
     aligned = ex.align_pair_features(exdf, task="relation")
     weights = ex.relation_weights(aligned, models)
     err = ex.relation_error(weights, THRESHOLD).first()
@@ -172,11 +173,7 @@ def train_relation_model_job(spark: SparkSession, base_dir: str, out_dir: str |
 
 def train_type_model(spark: SparkSession, exdf: DataFrame, out_dir: str) -> dict:
     """Fit and save both type models, write each pair's predicted type, report the error."""
-    models = {}
-    for view in ("undirected", "directed"):
-        m = ex.fit_example_model(exdf, "type", view, N_TOPICS)
-        save_model(m, f"{out_dir}/models/{m.name}")
-        models[m.name] = m
+    models = _fit_and_save(exdf, "type", out_dir)
     types = ex.classify_type(ex.align_pair_features(exdf, task="type"), models)
     err = ex.type_error(types).first()
     storage.write_table(types.select("asin_1", "asin_2", "type"), f"{out_dir}/type_predictions")

@@ -6,13 +6,13 @@ Two paths share the same rules:
   inspection and for jobs that need order (``tokenize`` .. ``drop_short_numeric``).
 * The *count* path never builds a document. It tokenises each fragment, sums
   (product, token) counts with a map-side combined aggregate, and stems the
-  aggregated rows. Since a document is its fragments joined by spaces, the
+  distinct words. Since a document is its fragments joined by spaces, the
   counts are the same, and a product with a huge amount of text is spread over
   many tasks instead of one giant row.
 
-Stemming runs in an Arrow-batched pandas UDF with a per-worker cache, so each
-distinct word is stemmed about once per executor and no table is shuffled
-or joined for it.
+The count path stems a dictionary of the corpus's distinct words and joins it
+back; the array path stems each token list in an Arrow-batched pandas UDF with
+a per-worker cache, which keeps the lists' order without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinnet.functions.text import (
-    BLANK_DOCUMENT_PATTERN, keep_term, porter_stem, porter_stem_array, tokens,
+    BLANK_DOCUMENT_PATTERN, STEMMABLE_PATTERN, keep_term, porter_stem, porter_stem_array, tokens,
 )
 from kinnet.operators.catalog import catalog_text
 
@@ -114,6 +114,17 @@ def _regroup(rows: DataFrame, value: str, out: str, all_docs: DataFrame) -> Data
     )
 
 
+def stem_dictionary(words: DataFrame, col: str = "token") -> DataFrame:
+    """(token, term) for each distinct a-z word of ``words``: its Porter stem.
+
+    The dictionary grows with the vocabulary, not the text; the planner
+    broadcasts it when it is small and shuffles it otherwise.
+    """
+    distinct = words.select(F.col(col).alias("token")).where(
+        F.col("token").rlike(STEMMABLE_PATTERN)).distinct()
+    return distinct.select("token", porter_stem("token").alias("term"))
+
+
 def stem_terms(tok: DataFrame, col: str = "tokens") -> DataFrame:
     """Replace each a-z token by its Porter stem; same length and order as the tokens."""
     return tok.select("asin", porter_stem_array(col).alias("terms"))
@@ -139,13 +150,15 @@ def fragment_term_counts(fragments: DataFrame, stop_words: DataFrame) -> DataFra
     """(asin, term, count) over all fragments of each product, without building documents.
 
     Steps: tokenise each fragment, count (asin, token) with partial
-    aggregation, drop stop words, stem, drop short and all-digit terms, and
-    sum per (asin, term).
+    aggregation, drop stop words, stem each distinct word once and join the
+    stems back, drop short and all-digit terms, and sum per (asin, term).
     """
     exploded = fragments.select("asin", F.explode(tokens(F.col("text"))).alias("token"))
     token_counts = exploded.groupBy("asin", "token").agg(F.count("*").alias("count"))
     token_counts = _stop_filter(token_counts, stop_words)
-    termed = token_counts.select("asin", porter_stem("token").alias("term"), "count")
+    stems = stem_dictionary(token_counts)
+    termed = token_counts.join(stems, "token", "left").select(
+        "asin", F.coalesce("term", "token").alias("term"), "count")
     return (termed.where(keep_term(F.col("term")))
             .groupBy("asin", "term").agg(F.sum("count").alias("count")))
 

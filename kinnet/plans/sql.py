@@ -120,3 +120,90 @@ unrelated AS (
 SELECT src, dst, 1 AS related, max(type) AS type FROM links GROUP BY src, dst
 UNION ALL
 SELECT src, dst, 0, NULL FROM unrelated"""
+
+VALID_LINES = r"""valid AS (
+  SELECT line_id, kind,
+         regexp_extract(t, p, 1) AS src, regexp_extract(t, p, 2) AS dst,
+         TRY_CAST(regexp_extract(t, p, 3) AS DOUBLE) AS value
+  FROM (SELECT line_id, kind, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t,
+               CASE WHEN kind = 'relation'
+                    THEN '^\(u?''([^''"]+)'', u?''([^''"]+)'', ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)$'
+                    ELSE '^\(u?''([^''"]+)'', u?''([^''"]+)'', ([01])\)$' END AS p
+        FROM scored_lines)
+  WHERE regexp_full_match(t, p) AND kind IN ('relation', 'type')),
+edges AS (
+  SELECT w.src, w.dst, w.weight, CAST(t.type AS INTEGER) AS type
+  FROM (SELECT src, dst, max(value) AS weight FROM valid WHERE kind = 'relation' GROUP BY src, dst) w
+  JOIN (SELECT src, dst, max(value) AS type FROM valid WHERE kind = 'type' GROUP BY src, dst) t
+  USING (src, dst))"""
+
+PARSE_SCORED_LINES_SQL = "WITH " + VALID_LINES + """
+SELECT line_id, kind, src, dst, value FROM valid WHERE isfinite(value)"""
+
+BUILD_PRODUCT_GRAPH_SQL = "WITH " + VALID_LINES + " SELECT src, dst, weight, type FROM edges"
+
+EDGE_COUNTS_SQL = "WITH " + VALID_LINES + """,
+kinds AS (SELECT 'relation' AS kind UNION ALL SELECT 'type')
+SELECT k.kind,
+       (SELECT count(*) FROM scored_lines s WHERE s.kind = k.kind) AS n_lines,
+       (SELECT count(*) FROM valid v WHERE v.kind = k.kind) AS n_valid
+FROM kinds k"""
+
+LABEL_RELATION_SQL = "WITH " + VALID_LINES + """
+SELECT w.src, w.dst, w.weight, CAST(t.type AS INTEGER) AS type,
+       CASE WHEN t.type IS NULL THEN 'Type of relation is N/A'
+            WHEN t.type = 0 THEN 'complementry' ELSE 'supplementry' END AS relation
+FROM (SELECT src, dst, max(value) AS weight FROM valid WHERE kind = 'relation' GROUP BY src, dst) w
+LEFT JOIN (SELECT src, dst, max(value) AS type FROM valid WHERE kind = 'type' GROUP BY src, dst) t
+USING (src, dst)"""
+
+RELATED_PAIRS_SQL = "WITH " + VALID_LINES + """
+SELECT src, dst, value AS weight FROM valid WHERE kind = 'relation' AND value > 0.2"""
+
+STRONG_EDGES_SQL = "WITH " + VALID_LINES + " SELECT src, dst, weight, type FROM edges WHERE weight >= 0.7"
+
+PRODUCTS_WITHOUT_RESULTS_SQL = "WITH " + VALID_LINES + """
+SELECT DISTINCT asin FROM product_meta WHERE asin NOT IN (SELECT src FROM edges)"""
+
+RANK_RELATED_TOP_K_SQL = "WITH " + VALID_LINES + """
+SELECT * FROM (
+  SELECT src, dst, weight, type,
+         CAST(row_number() OVER (PARTITION BY src ORDER BY weight DESC, dst) AS INTEGER) AS rank
+  FROM edges) WHERE rank <= 5"""
+
+GRAPH_TRIPLETS_SQL = "WITH " + CURRENT + "," + VALID_LINES + """
+SELECT e.src, e.dst, e.weight, e.type, s.title AS src_title, s.brand AS src_brand, s.price AS src_price,
+       d.title AS dst_title, d.brand AS dst_brand, d.price AS dst_price
+FROM edges e LEFT JOIN cur s ON s.asin = e.src LEFT JOIN cur d ON d.asin = e.dst"""
+
+TWO_HOP_RECOMMENDATIONS_SQL = "WITH " + VALID_LINES + """,
+paths AS (
+  SELECT a.src, b.dst, a.dst AS mid, a.weight * b.weight AS score
+  FROM edges a JOIN edges b ON a.dst = b.src
+  WHERE a.src <> b.dst AND (a.src, b.dst) NOT IN (SELECT (src, dst) FROM edges))
+SELECT src, dst, score, via FROM (
+  SELECT src, dst, score, mid AS via,
+         row_number() OVER (PARTITION BY src, dst ORDER BY score DESC, mid) AS rn
+  FROM paths) WHERE rn = 1"""
+
+FEATURES_U = ", ".join(f"coalesce(f_{i}, 0.0)" for i in range(9))
+FEATURES_D = FEATURES_U + ", coalesce(brand, 0.0), coalesce(price, 0.0)"
+
+READ_PAIR_EXAMPLES_SQL = f"""
+SELECT task, view, coalesce(asin_1, '') AS asin_1, coalesce(asin_2, '') AS asin_2, relation AS label,
+       CASE WHEN view = 'directed' THEN [{FEATURES_D}] ELSE [{FEATURES_U}] END AS features
+FROM pair_examples"""
+
+ALIGN_PAIR_FEATURES_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM pair_examples WHERE asin_2 IS NOT NULL)
+SELECT u.task, u.asin_1, u.asin_2, u.relation AS label, u.undirected, d.directed
+FROM (SELECT task, asin_1, asin_2, relation, [{FEATURES_U}] AS undirected
+      FROM rows WHERE view = 'undirected') u
+JOIN (SELECT task, asin_1, asin_2, [{FEATURES_D}] AS directed
+      FROM rows WHERE view = 'directed') d
+ON u.task = d.task AND u.asin_1 = d.asin_1 AND u.asin_2 = d.asin_2"""
+
+PAIR_LIKELIHOOD_SQL = """
+SELECT coalesce(asin_1, '') AS asin_1, coalesce(asin_2, '') AS asin_2,
+       """ + " * ".join(f"coalesce(f_{i}, 0.0)" for i in range(9)) + """ AS likelihood
+FROM (SELECT DISTINCT * FROM pair_examples WHERE task = 'type' AND view = 'undirected')"""

@@ -207,3 +207,23 @@ PAIR_LIKELIHOOD_SQL = """
 SELECT coalesce(asin_1, '') AS asin_1, coalesce(asin_2, '') AS asin_2,
        """ + " * ".join(f"coalesce(f_{i}, 0.0)" for i in range(9)) + """ AS likelihood
 FROM (SELECT DISTINCT * FROM pair_examples WHERE task = 'type' AND view = 'undirected')"""
+
+DOCUMENTS = CURRENT + r""",
+frags AS (
+  SELECT asin, 0 AS r, text FROM (
+    SELECT asin, (CASE WHEN length(coalesce(title, '')) > 0 THEN ' ' || title ELSE '' END)
+              || (CASE WHEN length(coalesce(description, '')) > 0 THEN ' ' || description ELSE '' END) AS text
+    FROM cur) WHERE length(text) > 0
+  UNION ALL SELECT asin, 1, review_text FROM product_reviews WHERE review_text IS NOT NULL
+  UNION ALL SELECT asin, 2, coalesce(question, '') || ' ' || coalesce(answer, '') FROM product_qa),
+docs AS (
+  SELECT asin, string_agg(text, ' ' ORDER BY r, text) AS document, count(*) AS n_fragments
+  FROM frags GROUP BY asin)"""
+
+BUILD_PRODUCT_DOCUMENTS_SQL = "WITH " + DOCUMENTS + r"""
+SELECT asin, document, n_fragments FROM docs
+WHERE NOT regexp_full_match(document, '[ \t\r\n]*')"""
+
+TOKENIZE_DOCUMENTS_SQL = "WITH " + DOCUMENTS + r"""
+SELECT asin, regexp_extract_all(lower(document), '[\p{L}\p{N}]+') AS tokens FROM docs
+WHERE NOT regexp_full_match(document, '[ \t\r\n]*')"""

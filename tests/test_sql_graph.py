@@ -1,4 +1,4 @@
-"""Graph and pair-example jobs against reference SQL."""
+"""Graph, pair-example and document jobs against reference SQL."""
 
 import os
 
@@ -7,6 +7,7 @@ import pytest
 from kinnet.plans import graph_jobs as gj
 from kinnet.plans import model_jobs as mj
 from kinnet.plans import sql
+from kinnet.plans import text_jobs as tj
 from tests.compare import assert_same, duck_rows, spark_rows
 
 CASES = [
@@ -23,6 +24,8 @@ CASES = [
     ("read_pair_examples", mj.read_pair_examples_job, sql.READ_PAIR_EXAMPLES_SQL),
     ("align_pair_features", mj.align_pair_features_job, sql.ALIGN_PAIR_FEATURES_SQL),
     ("pair_likelihood", mj.pair_likelihood_job, sql.PAIR_LIKELIHOOD_SQL),
+    ("build_product_documents", tj.build_product_documents_job, sql.BUILD_PRODUCT_DOCUMENTS_SQL),
+    ("tokenize_documents", tj.tokenize_documents_job, sql.TOKENIZE_DOCUMENTS_SQL),
 ]
 
 

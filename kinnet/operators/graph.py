@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kinnet.operators.catalog import current_catalog
 
+# Relation names printed by search and sentences, spelled exactly as the
+# existing consumers of these outputs expect them.
 COMPLEMENT_NAME = "complementry"
 SUBSTITUTE_NAME = "supplementry"
 NO_TYPE_NAME = "Type of relation is N/A"

@@ -4,7 +4,8 @@ Two texts link when the Jaccard similarity of their shingle sets reaches ``perce
 by one order that puts frequent shingles last, sets this similar must share at least k
 shingles among the first few, for every k, when "few" grows by one with k. Each text takes
 the k that makes its estimated number of candidates cheapest: texts with frequent shingles
-get longer prefixes and in return need more shared shingles before anything is compared.
+get longer prefixes and in return need more shared shingles before anything is compared. For
+a pair, both sizes are known, and only as much of each prefix counts as they call for.
 
 Pairs are not formed within a group of copies. Equal sets become one member. For every
 prefix shingle the member most typical of its kind is compared first with all others; what
@@ -99,9 +100,9 @@ def _members(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, part, frequent, member, n, matches, typical) for the prefix of every text."""
-    names = ["shingle", "part", "frequent", "member", "n", "matches", "typical"]
-    kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+    """(shingle, at, part, frequent, member, n, matches, typical) for the prefix of every text."""
+    names = ["shingle", "at", "part", "frequent", "member", "n", "matches", "typical"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,11 +133,12 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame
         member, n, matches, typical = (np.repeat(np.array([f[k] for f in found], np.int64), size) for k in (2, 3, 4, 5))
         # A frequent shingle is spread over parts, so that no task gets all of its rows.
         part = np.where(often > 0, member % (1 + often // 1000), 0)
-        columns = [np.concatenate([f[0] for f in found]) if found else often, part, often > 0, member, n, matches, typical]
+        at = np.concatenate([np.arange(k) for k in size]) if found else often
+        columns = [np.concatenate([f[0] for f in found]) if found else often, at, part, often > 0, member, n, matches, typical]
         return pa.RecordBatch.from_arrays([pa.array(c).cast(k) for c, k in zip(columns, kinds)], names)
 
     return docs.select("text").mapInArrow(
-        run, "shingle long, part int, frequent boolean, member long, n int, matches int, typical int")
+        run, "shingle long, at int, part int, frequent boolean, member long, n int, matches int, typical int")
 
 
 def _linked(docs: DataFrame, members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -208,17 +210,21 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         .withColumns({"least": F.min("member").over(group), "most": F.max("member").over(group)})
         .where("frequent or least != most").drop("least", "most", "part", "frequent").distinct(), "shared-prefixes")
 
-    def sized(pairs: DataFrame) -> DataFrame:
-        return (pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    def candidates(pairs: DataFrame) -> DataFrame:
+        # Sets of these sizes that link share at least ``need`` shingles, so ``matches`` of them
+        # lie among the first n - need + matches of either set.
+        need = f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}"
+        return (pairs.where(f"{need} <= least(n_a, n_b)")
+                .where(f"at_a < n_a - {need} + matches and at_b < n_b - {need} + matches")
                 .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"), F.min("matches").alias("matches"))
                 .where("shared >= matches").select("a", "b", "n_a", "n_b"))
 
     # First the most typical member of every shingle with each of the others.
-    typical = prefixes.groupBy("shingle").agg(F.max(F.struct("typical", "member", "n", "matches")).alias("t"))
+    typical = prefixes.groupBy("shingle").agg(F.max(F.struct("typical", "member", "n", "matches", "at")).alias("t"))
     star = prefixes.join(typical, "shingle").where("t.member != member").select(
         F.col("t.member").alias("a"), F.col("member").alias("b"), F.col("t.n").alias("n_a"), F.col("n").alias("n_b"),
-        F.least("t.matches", "matches").alias("matches"))
-    links = written(_linked(docs, members, sized(star), percent), "first-links")
+        F.col("t.at").alias("at_a"), F.col("at").alias("at_b"), F.least("t.matches", "matches").alias("matches"))
+    links = written(_linked(docs, members, candidates(star), percent), "first-links")
     parts = written(connected_components(links.toDF("src", "dst")), "first-components")
 
     # Then what shares a shingle across components; rows of the typical member's component,
@@ -229,15 +235,12 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.max_by("part", F.struct("typical", "member")).alias("main"), F.min("part").alias("least"),
         F.max("part").alias("most")).where("least != most").select("shingle", "main")
     rows = written(labelled.join(mixed_up, "shingle"), "open-prefixes")
-    other = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("member", "n", "matches", "part")])
-    across = (rows.where("part != main").join(other, "shingle")
-              .where("part != part_b and (part_b = main or member < member_b)")
-              .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-              .select(F.least("member", "member_b").alias("a"), F.greatest("member", "member_b").alias("b"),
-                      F.when(F.col("member") < F.col("member_b"), F.col("n")).otherwise(F.col("n_b")).alias("n_a"),
-                      F.when(F.col("member") < F.col("member_b"), F.col("n_b")).otherwise(F.col("n")).alias("n_b"),
-                      F.least("matches", "matches_b").alias("matches")))
-    links = links.union(_linked(docs, members, sized(across), percent))
+    side = lambda rows, name: rows.select("shingle", "main", *[
+        F.col(c).alias(f"{c}_{name}") for c in ("n", "at", "matches", "part")], F.col("member").alias(name))
+    across = (side(rows.where("part != main"), "a").join(side(rows, "b").drop("main"), "shingle")
+              .where("part_a != part_b and (part_b = main or a < b)")
+              .withColumn("matches", F.least("matches_a", "matches_b")))
+    links = links.union(_linked(docs, members, candidates(across), percent))
     parts = written(connected_components(written(links, "all-links").toDF("src", "dst")), "components")
 
     own = own.join(parts.withColumnRenamed("vertex", "member"), "member", "left") \

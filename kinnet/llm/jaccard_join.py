@@ -9,7 +9,7 @@ a pair, both sizes are known, and only as much of each prefix counts as they cal
 
 Pairs are not formed within a group of copies. Equal sets become one member. For every
 prefix shingle the member most typical of its kind is compared first with all others; what
-links joins one component, and only pairs between different components remain to be tried.
+links to it forms a part, and only pairs between different parts remain to be tried.
 Candidates are cut down with small bit maps that never reject a true link, and the rest is
 decided on the full sets. Texts themselves are never shuffled.
 
@@ -225,11 +225,15 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.col("t.member").alias("a"), F.col("member").alias("b"), F.col("t.n").alias("n_a"), F.col("n").alias("n_b"),
         F.col("t.at").alias("at_a"), F.col("at").alias("at_b"), F.least("t.matches", "matches").alias("matches"))
     links = written(_linked(docs, members, candidates(star), percent), "first-links")
-    parts = written(connected_components(links.toDF("src", "dst")), "first-components")
-
-    # Then what shares a shingle across components; rows of the typical member's component,
-    # which may be most of all, are never paired with each other.
-    labelled = prefixes.join(parts.withColumnsRenamed({"vertex": "member", "component": "part"}), "member", "left") \
+    # Members that link to the same one are connected; of several, the one with most links counts.
+    busy = links.groupBy("a").count()
+    parts = links.join(busy, "a").select(F.col("b").alias("member"), "count", F.col("a").alias("part")).union(
+        busy.select(F.col("a").alias("member"), "count", F.col("a").alias("part"))) \
+        .groupBy("member").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
+
+    # Then what shares a shingle across parts; rows of the typical member's part, which may be
+    # most of all, are never paired with each other.
+    labelled = prefixes.join(parts, "member", "left") \
         .withColumn("part", F.coalesce("part", "member"))
     mixed_up = labelled.groupBy("shingle").agg(
         F.max_by("part", F.struct("typical", "member")).alias("main"), F.min("part").alias("least"),

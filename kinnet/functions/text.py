@@ -19,7 +19,7 @@ STEMMABLE_PATTERN = r"^[a-z]+$"
 # Terms dropped after stemming: all digits.
 DIGITS_PATTERN = r"^[0-9]+$"
 # Characters that make a document blank when nothing else is present.
-BLANK_DOCUMENT_PATTERN = r"^[ \t\r\n]*$"
+BLANK_DOCUMENT_PATTERN = r"\A[ \t\r\n]*\z"
 
 
 def tokens(text: Column) -> Column:

@@ -2,8 +2,8 @@
 
 The catalog holds one row per crawl of a product. Every operator here starts
 from the *current* record of each product, its latest crawl. That record is
-picked with ``max_by`` inside a hash aggregate, so Spark combines partial
-results on the map side and no product's crawls need to meet in one sort.
+picked with ``max_by``, so Spark keeps one record per product on the map side
+before anything is shuffled.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinnet.session import shared_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of (src, dst) edges; the component is
     the smallest vertex id (code-point order) reachable from the vertex."""
     shared_dir(edges.sparkSession)
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     first = adj.groupBy("a").agg(F.min("b").alias("m"))
     labels = (vertices.join(first.withColumnRenamed("a", "v"), "v", "left")
               .select("v", F.least("v", F.coalesce("m", "v")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:  # labels only ever fall, so this ends
         offered = (adj.join(labels.withColumnRenamed("v", "a"), "a")
                    .groupBy("b").agg(F.min("label").alias("offer")))
         step = (labels.join(offered.withColumnRenamed("b", "v"), "v", "left")
@@ -40,6 +41,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

@@ -73,16 +73,6 @@ def fit_many(examples: DataFrame, names, k: int = N_TOPICS, check: bool = True)
         return dict(pool.map(one, names))
 
 
-def fit_all(examples: DataFrame, k: int = N_TOPICS, check: bool = True) -> dict[str, PairModel]:
-    """The four models; a model whose input fails the checks raises ModelInputError."""
-    out = fit_many(examples, [f"{t}_{v}" for t in ("relation", "type")
-                              for v in ("undirected", "directed")], k, check)
-    for m in out.values():
-        if isinstance(m, Exception):
-            raise m
-    return out
-
-
 def align_pair_features(examples: DataFrame, k: int = N_TOPICS, task: str | None = None) -> DataFrame:
     """Join each pair's undirected row to its directed row on (task, asin_1, asin_2).
 

@@ -120,9 +120,11 @@ def describe_related(edges: DataFrame) -> DataFrame:
 
     The weight is written with exactly 4 decimals, rounded half away from
     zero: a cast to decimal(38, 4) rounds the shortest decimal form of the
-    double that way and never prints an exponent.
+    double that way and never prints an exponent. Weights beyond that type have
+    no decimals to round and are written in full.
     """
-    w = F.col("weight").cast("decimal(38,4)").cast("string")
+    w = F.when(F.abs("weight") < 1e30, F.col("weight").cast("decimal(38,4)").cast("string")).otherwise(
+        F.expr("format_number(weight, '0.0000')"))
     t = F.col("type").cast("double").cast("string")
     msg = F.concat(
         F.lit("The product: '"), F.col("src"), F.lit("' is '"), relation_name(),

@@ -16,11 +16,12 @@ inside whole-stage code generation and needs no Python.
 from __future__ import annotations
 
 import math
+import time
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_TOPICS = 9
@@ -115,12 +116,14 @@ def fit_pair_model(rows: DataFrame, name: str, names: list[str], features: str =
 
 
 def save_model(model: PairModel, path: str) -> None:
-    """Store a model (Spark ML format), replacing an earlier copy."""
-    model.spark_model.write().overwrite().save(path)
+    """Store a model (Spark ML format) as the newest one under ``path``; earlier ones stay."""
+    model.spark_model.write().save(f"{path}/{time.time_ns():020d}")
 
 
 def load_model(path: str, name: str, names: list[str]) -> PairModel:
-    m = LogisticRegressionModel.load(path)
+    """The newest model under ``path``."""
+    saved = SparkSession.active().read.text(f"{path}/*/metadata").select(F.input_file_name().alias("file"))
+    m = LogisticRegressionModel.load(saved.agg(F.max("file")).first()[0].rsplit("/metadata/", 1)[0])
     return PairModel(name, names, [float(c) for c in m.coefficients.toArray()], m)
 
 

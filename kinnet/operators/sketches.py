@@ -24,13 +24,15 @@ from kinnet.functions.text import stem_token, tokens
 # --- distinct reviewers -------------------------------------------------------
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.02) -> DataFrame:
-    """(key, estimate) with HyperLogLog++ (relative standard deviation ``rsd``).
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, precision: int = 12) -> DataFrame:
+    """(key, estimate) from HyperLogLog sketches with 2^``precision`` registers.
 
     Sketches are merged map-side, so a key with a large share of all rows
-    costs one small sketch per task, not a large set of ids.
+    costs one small sketch per task, not a large set of ids. Few distinct
+    values are counted exactly.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias("estimate"))
+    return df.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(precision))).cast("long").alias("estimate"))
 
 
 # --- heavy hitters ------------------------------------------------------------

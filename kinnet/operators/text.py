@@ -24,11 +24,10 @@ from kinnet.functions.text import (
     BLANK_DOCUMENT_PATTERN, STEMMABLE_PATTERN, keep_term, porter_stem, porter_stem_array, tokens,
 )
 from kinnet.operators.catalog import catalog_text
+from kinnet.session import run_dir
+from kinnet.sources.storage import read_table, write_table
 
 SOURCE_RANK = {"catalog": 0, "review": 1, "qa": 2}
-# Stop lists up to this many words are shipped to tasks as a literal; larger
-# ones are applied with a join.
-MAX_INLINE_STOP_WORDS = 50_000
 
 
 def review_text_fragments(reviews: DataFrame) -> DataFrame:
@@ -81,37 +80,15 @@ def tokenize_documents(docs: DataFrame) -> DataFrame:
     return docs.select("asin", tokens(F.col("document")).alias("tokens"))
 
 
-def _stop_list(stop_words: DataFrame):
-    """The stop words as a Python list when the list is small enough to inline."""
-    words = stop_words.select(F.lower("word").alias("word")).distinct()
-    if words.limit(MAX_INLINE_STOP_WORDS + 1).count() > MAX_INLINE_STOP_WORDS:
-        return None
-    return [r.word for r in words.collect()]
+def stop_list(stop_words: DataFrame) -> list[str]:
+    """The stop words, lower-cased. A stop list is written by hand, so it fits in a plan."""
+    return [r.word for r in stop_words.select(F.lower("word").alias("word")).distinct().orderBy("word").collect()]
 
 
 def remove_stop_words(tok: DataFrame, stop_words: DataFrame, col: str = "tokens") -> DataFrame:
     """Drop tokens equal to a stop word; order and repeats of the rest are kept."""
-    stop = _stop_list(stop_words)
-    if stop is not None:
-        lit = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
-        return tok.withColumn(col, F.filter(col, lambda t: ~F.array_contains(lit, t)))
-    exploded = tok.select("asin", F.posexplode_outer(col).alias("pos", "token"))
-    kept = exploded.join(
-        stop_words.select(F.lower("word").alias("token")).distinct(), "token", "left_anti")
-    return _regroup(kept, "token", col, tok.select("asin"))
-
-
-def _regroup(rows: DataFrame, value: str, out: str, all_docs: DataFrame) -> DataFrame:
-    """Collect (asin, pos, value) rows back into ordered arrays; docs left with
-    nothing get an empty array."""
-    grouped = rows.where(F.col(value).isNotNull()).groupBy("asin").agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.col(value).alias("v")))).alias("_a"))
-    back = all_docs.join(grouped, "asin", "left")
-    return back.select(
-        "asin",
-        F.coalesce(F.transform("_a", lambda s: s["v"]),
-                   F.array().cast("array<string>")).alias(out),
-    )
+    stop = stop_list(stop_words)
+    return tok.withColumn(col, F.filter(col, lambda t: ~t.isin(stop))) if stop else tok
 
 
 def stem_dictionary(words: DataFrame, col: str = "token") -> DataFrame:
@@ -136,26 +113,19 @@ def drop_short_numeric_terms(stemmed: DataFrame) -> DataFrame:
     return out.where(F.size("terms") > 0)
 
 
-def _stop_filter(token_counts: DataFrame, stop_words: DataFrame) -> DataFrame:
-    stop = _stop_list(stop_words)
-    if stop is not None:
-        if not stop:
-            return token_counts
-        return token_counts.where(~F.col("token").isin(stop))
-    return token_counts.join(
-        stop_words.select(F.lower("word").alias("token")).distinct(), "token", "left_anti")
-
-
 def fragment_term_counts(fragments: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(asin, term, count) over all fragments of each product, without building documents.
 
     Steps: tokenise each fragment, count (asin, token) with partial
-    aggregation, drop stop words, stem each distinct word once and join the
+    aggregation, drop stop words, store the counts so that text is read once, stem each distinct word once and join the
     stems back, drop short and all-digit terms, and sum per (asin, term).
     """
+    spark, stop = fragments.sparkSession, stop_list(stop_words)
     exploded = fragments.select("asin", F.explode(tokens(F.col("text"))).alias("token"))
-    token_counts = exploded.groupBy("asin", "token").agg(F.count("*").alias("count"))
-    token_counts = _stop_filter(token_counts, stop_words)
+    kept = exploded.where(~F.col("token").isin(stop)) if stop else exploded
+    path = run_dir(spark, "token-counts")
+    write_table(kept.groupBy("asin", "token").agg(F.count("*").alias("count")), path)
+    token_counts = read_table(spark, path)
     stems = stem_dictionary(token_counts)
     termed = token_counts.join(stems, "token", "left").select(
         "asin", F.coalesce("term", "token").alias("term"), "count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinnet.functions.hashing import standin_topics
 from kinnet.operators import sketches as sk
-from kinnet.operators.text import _stop_list
+from kinnet.operators.text import stop_list
 from kinnet.plans.text_jobs import fragments, stop_words
 from kinnet.session import run_dir
 from kinnet.sources.tables import CATALOG, REVIEWS, read_table
@@ -16,16 +16,14 @@ from kinnet.sources.tables import CATALOG, REVIEWS, read_table
 def approx_reviewers_per_product_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct reviewers of every product."""
     reviews = read_table(spark, base_dir, REVIEWS, "asin", "reviewer_id")
-    est = sk.approx_distinct_per_key(reviews, "asin", "reviewer_id", rsd=0.02)
+    est = sk.approx_distinct_per_key(reviews, "asin", "reviewer_id")
     return est.select("asin", F.col("estimate").alias("approx_reviewers"))
 
 
 def approx_heavy_terms_job(spark: SparkSession, base_dir: str, phi: float = 0.001,
                            eps: float = 0.0001) -> DataFrame:
     """Frequent terms of the corpus with approximate counts."""
-    stops = _stop_list(stop_words(spark, base_dir))
-    if stops is None:
-        raise ValueError("stop list too large to ship to tasks")
+    stops = stop_list(stop_words(spark, base_dir))
     return sk.heavy_terms(fragments(spark, base_dir), stops, run_dir(spark, "heavy-terms"), phi, eps)
 
 

@@ -33,8 +33,7 @@ def build_product_graph(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     parsed = parse_scored_lines(lines).persist()
     try:
         counts = {r.kind: (r.n_lines, r.n_valid) for r in g.edge_counts(parsed).collect()}
-        storage.write_table(parsed.where(~F.col("valid")).select("line_id", "kind")
-                            .join(lines.select("line_id", "line"), "line_id"),
+        storage.write_table(parsed.where(~F.col("valid")).select("line_id", "kind", "line"),
                             f"{out_dir}/rejected_lines")
         valid = parsed.where("valid").select("line_id", "kind", "src", "dst", "value")
         storage.write_table(g.edges_from_scored(valid), f"{out_dir}/edges_unbucketed")

@@ -9,7 +9,7 @@ from kinnet.operators import examples as ex
 from kinnet.operators.models import (
     MODEL_NAMES, THRESHOLD, ModelInputError, PairModel, feature_names, load_model, save_model,
 )
-from kinnet.session import run_dir
+from kinnet.session import run_dir, shared_dir
 from kinnet.sources import storage
 from kinnet.sources.tables import PAIR_EXAMPLES, read_table
 
@@ -41,31 +41,37 @@ def _coefficients(spark: SparkSession, model: PairModel, with_model: bool = Fals
     return df if with_model else df.select("feature", "coefficient")
 
 
-def _fit_one(spark, base_dir, task, view, out_dir=None) -> DataFrame:
+def default_model_dir(spark: SparkSession) -> str:
+    """Where fitted models are kept, one folder per model name, for later jobs to load."""
+    return f"{shared_dir(spark).rstrip('/')}/kinnet-models"
+
+
+def _fit_one(spark, base_dir, task, view, model_dir=None) -> DataFrame:
     model = ex.fit_example_model(examples(spark, base_dir), task, view, N_TOPICS)
-    out_dir = out_dir or run_dir(spark, f"model-{task}-{view}")
-    save_model(model, f"{out_dir}/{model.name}")
+    path = f"{model_dir or default_model_dir(spark)}/{model.name}"
+    save_model(model, path)
+    print(f"model saved: {path}")
     return _coefficients(spark, model)
 
 
-def fit_relation_undirected_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_relation_undirected_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of the undirected relation model; the model is saved."""
-    return _fit_one(spark, base_dir, "relation", "undirected")
+    return _fit_one(spark, base_dir, "relation", "undirected", model_dir)
 
 
-def fit_relation_directed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_relation_directed_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of the directed relation model; the model is saved."""
-    return _fit_one(spark, base_dir, "relation", "directed")
+    return _fit_one(spark, base_dir, "relation", "directed", model_dir)
 
 
-def fit_type_undirected_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_type_undirected_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of the undirected type model; the model is saved."""
-    return _fit_one(spark, base_dir, "type", "undirected")
+    return _fit_one(spark, base_dir, "type", "undirected", model_dir)
 
 
-def fit_type_directed_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def fit_type_directed_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of the directed type model; the model is saved."""
-    return _fit_one(spark, base_dir, "type", "directed")
+    return _fit_one(spark, base_dir, "type", "directed", model_dir)
 
 
 def fit_all_models(spark: SparkSession, exdf: DataFrame, model_dir: str) -> tuple[dict, dict]:
@@ -83,7 +89,7 @@ def fit_all_models(spark: SparkSession, exdf: DataFrame, model_dir: str) -> tupl
 
 def fit_all_models_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of all four models, fitted and saved in one run."""
-    model_dir = model_dir or f"{run_dir(spark, 'models')}/models"
+    model_dir = model_dir or default_model_dir(spark)
     models, failures = fit_all_models(spark, examples(spark, base_dir), model_dir)
     for name, why in failures.items():
         print(f"model {name} not fitted: {why}")
@@ -206,7 +212,7 @@ def relation_type_graph_from_examples_job(spark: SparkSession, base_dir: str,
 
 def save_and_reload_models_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Relation weights computed with models saved and loaded back in a new session."""
-    model_dir = model_dir or f"{run_dir(spark, 'models')}/models"
+    model_dir = model_dir or default_model_dir(spark)
     exdf = examples(spark, base_dir)
     models, failures = fit_all_models(spark, exdf, model_dir)
     if failures:

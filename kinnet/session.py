@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,9 +35,9 @@ def build_session(master: str = "local[*]", app: str = "kinnet",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test), a fresh folder is
-    made once and registered as the checkpoint folder, so ``checkpoint()``
-    and the jobs' written tables share one place.
+    When the setting is absent, a folder in the session's warehouse, which all
+    executors share as well, is registered as the checkpoint folder, so
+    ``checkpoint()`` and the jobs' written tables share one place.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None)
@@ -53,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             path = path.rsplit("/", 1)[0]
     if not path:
-        path = tempfile.mkdtemp(prefix="kinnet-")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/kinnet-work"
         spark.sparkContext.setCheckpointDir(path)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -64,21 +62,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/kinnet-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -24,26 +24,19 @@ def _trimmed(c: str = "line") -> F.Column:
 
 
 def parse_scored_lines(lines: DataFrame) -> DataFrame:
-    """(line_id, kind, src, dst, value, valid) for every line; invalid lines have
+    """(line_id, kind, src, dst, value, valid, line) for every line; invalid lines have
     null fields. Use ``valid_scored_lines`` / ``rejected_scored_lines`` to split."""
     t = _trimmed()
-    pattern = F.when(F.col("kind") == "relation", F.lit(RELATION_LINE)).otherwise(F.lit(TYPE_LINE))
-    matched = lines.select("line_id", "kind", t.alias("t"), pattern.alias("p"))
-    ok = F.expr("t RLIKE p")
-    src = F.expr("regexp_extract(t, p, 1)")
-    dst = F.expr("regexp_extract(t, p, 2)")
-    val = F.expr("try_cast(regexp_extract(t, p, 3) AS DOUBLE)")
-    valid = ok & F.col("kind").isin("relation", "type")
-    out = matched.select(
-        "line_id", "kind",
-        F.when(valid, src).alias("src"),
-        F.when(valid, dst).alias("dst"),
-        F.when(valid, val).alias("value"),
-    )
+
+    def part(k: int) -> F.Column:
+        # Each pattern is a literal of its own, so it is compiled once and not for every row.
+        return F.when((F.col("kind") == "relation") & t.rlike(RELATION_LINE), F.regexp_extract(t, RELATION_LINE, k)) \
+            .when((F.col("kind") == "type") & t.rlike(TYPE_LINE), F.regexp_extract(t, TYPE_LINE, k))
+
+    out = lines.select("line_id", "kind", part(1).alias("src"), part(2).alias("dst"),
+                       part(3).try_cast("double").alias("value"), "line")
     # A number too large for a double parses as infinity: not a finite value.
-    out = out.withColumn("valid", F.col("value").isNotNull()
-                         & (F.abs(F.col("value")) < F.lit(float("inf"))))
-    return out
+    return out.withColumn("valid", F.col("value").isNotNull() & (F.abs(F.col("value")) < F.lit(float("inf"))))
 
 
 def valid_scored_lines(lines: DataFrame) -> DataFrame:
@@ -52,6 +45,4 @@ def valid_scored_lines(lines: DataFrame) -> DataFrame:
 
 
 def rejected_scored_lines(lines: DataFrame) -> DataFrame:
-    parsed = parse_scored_lines(lines)
-    return parsed.where(~F.col("valid")).select("line_id", "kind").join(
-        lines.select("line_id", "line"), "line_id")
+    return parse_scored_lines(lines).where(~F.col("valid")).select("line_id", "kind", "line")

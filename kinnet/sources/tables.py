@@ -32,8 +32,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
-    New files dropped beside the table's file (``<name>.parquet*``) are picked
-    up as later micro-batches.
+    When the table is a folder, files added to it later are picked up as further
+    micro-batches.
     """
     schema = spark.read.parquet(table_path(base_dir, name)).schema
     reader = spark.readStream.schema(schema)

@@ -61,8 +61,7 @@ def update_links(spark: SparkSession, batch: DataFrame, state_table: str, links_
     """
     cols = ("asin", "related", "crawled_at")
     state, version = read_latest(spark, state_table, at_most=batch_id)
-    # The link table is written at the same version as the state; a version
-    # with no links has no files, which reads as an empty table.
+    # The link table is written at the same version as the state.
     links = None if state is None else read_version_or_empty(spark, links_table, version)
     incoming = current_catalog(batch.select(*cols), "related", "crawled_at")
     if state is None:
@@ -81,7 +80,11 @@ def update_links(spark: SparkSession, batch: DataFrame, state_table: str, links_
         new_links = links.join(newer.select(F.col("asin").alias("src")), "src", "left_anti") \
             .unionByName(fresh)
     write_version(merged, state_table, batch_id + 1)
-    write_version(new_links.select("src", "dst", "type"), links_table, batch_id + 1)
+    # A row without a source makes sure that a version without links exists too.
+    none = spark.range(1).select(F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
+                                 F.lit(None).cast(new_links.schema["type"].dataType).alias("type"))
+    write_version(new_links.where("src is not null").select("src", "dst", "type").unionByName(none),
+                  links_table, batch_id + 1)
 
 
 def start_link_updates(spark: SparkSession, base_dir: str, state_table: str, links_table: str,
@@ -97,4 +100,4 @@ def start_link_updates(spark: SparkSession, base_dir: str, state_table: str, lin
 
 def read_links(spark: SparkSession, links_table: str) -> DataFrame:
     links, _ = read_latest(spark, links_table)
-    return links.select("src", "dst", "type")
+    return links.where("src is not null").select("src", "dst", "type")

@@ -126,3 +126,11 @@ def test_small_fixture(spark):
     labels = {r.dst: r.relation for r in g.label_relation(g.pair_weights(valid), g.pair_types(valid))
               .where("src = 'a1'").collect()}
     assert labels["a5"] == "Type of relation is N/A"
+
+
+def test_large_weights_are_described(spark):
+    from kinnet.operators.graph import describe_related
+
+    rows = [("a", "b", 1e35, 1), ("a", "c", 0.25, 1)]
+    said = [r.message for r in describe_related(spark.createDataFrame(rows, "src string, dst string, weight double, type int")).collect()]
+    assert "by 1" + "0" * 35 + ".0000 and" in said[0] and "by 0.2500 and" in said[1]

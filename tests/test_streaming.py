@@ -63,3 +63,16 @@ def test_review_term_counts(spark, sf001, scratch):
     reviews = spark.read.parquet(os.path.join(sf001, "product_reviews.parquet"))
     want = txt.fragment_term_counts(txt.review_text_fragments(reviews), stops)
     assert rows(sr.read_term_counts(spark, f"{scratch}/counts")) == rows(want.select("asin", "term", "count"))
+
+
+def test_removed_links_disappear(spark, scratch):
+    from datetime import datetime
+
+    from kinnet.streaming.catalog import read_links, update_links
+
+    schema = ("asin string, crawled_at timestamp, "
+              "related struct<also_viewed:array<string>,also_bought:array<string>,bought_together:array<string>>")
+    for day, links in ((1, ["b"]), (2, [])):
+        batch = spark.createDataFrame([("a", datetime(2014, 1, day), (links, None, None))], schema)
+        update_links(spark, batch, f"{scratch}/state", f"{scratch}/links", day - 1)
+        assert [r.dst for r in read_links(spark, f"{scratch}/links").collect()] == links

@@ -115,3 +115,11 @@ def test_tokenizer_rules(spark):
     df = spark.createDataFrame([("a", "Can't STOP—the ＡＢＣ 2nd, x42!")], "asin string, document string")
     got = txt.tokenize_documents(df).first().tokens
     assert list(got) == ["can", "t", "stop", "the", "ａｂｃ", "2nd", "x42"]
+
+
+def test_documents_of_other_white_space_stay(spark):
+    from kinnet.operators.text import product_documents
+
+    rows = [("a", "review", " \t\r\n"), ("b", "review", "\u0085"), ("c", "review", "x\n"), ("d", "review", "")]
+    docs = product_documents(spark.createDataFrame(rows, "asin string, source string, text string"))
+    assert {r.asin for r in docs.collect()} == {"b", "c"}

@@ -31,21 +31,35 @@ SPACE = r" \t-\r\x85\xa0  -     　"
 segments_of = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 
 
+#: Ids of segments met before, as bytes of 32-bit integers. A worker process keeps them from
+#: task to task; beyond ``KNOWN_SEGMENTS`` it starts afresh, which changes no result.
+KNOWN_SEGMENTS = 500_000
+_known: dict[str, dict[str, bytes]] = {}
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
+    known = _known.setdefault(tokenizer_file, {})
     for batch in batches:
         for first, end, texts in text_lists(batch.column(1)):
             codes, bounds, parts = distinct_segments(texts, segments_of)
-            ids = [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            new = [p for p in parts if p not in known]
+            if len(known) + len(new) > KNOWN_SEGMENTS:
+                known.clear()
+                new = parts
+            for start in range(0, len(new), 50_000):
+                some = new[start:start + 50_000]
+                for part, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    known[part] = np.array(e.ids, np.int32).tobytes()
             # The end id is one more segment, put after the last one of every text.
-            ids.append([end_id])
+            ids = [*map(known.__getitem__, parts), np.array([end_id], np.int32).tobytes()]
             codes = np.insert(codes, bounds[1:], len(parts))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-            flat, at = take_runs(np.concatenate([np.asarray(x, np.int32) for x in ids]), offsets, codes)
+            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
+            flat, at = take_runs(np.frombuffer(b"".join(ids), np.int32), offsets, codes)
             at = at[bounds + np.arange(len(bounds))].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, end - first), pa.ListArray.from_arrays(at, flat)], ["doc_id", "ids"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinnet.llm.segments import distinct_segments, take_runs, text_lists
+from kinnet.llm.storage import written
 from kinnet.session import run_dir
 from kinnet.sources.tables import read_table
 
@@ -90,7 +91,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     Columns doc_id, start (ids of all documents before it), n_tokens and ids_crc32.
     """
     tokens = spark.read.orc(path).select(F.input_file_name().alias("file"), "doc_id", "ids")
-    rows = tokens.mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long")
+    # Stored once, as both the files' totals and the documents' places come from it.
+    rows = written(tokens.mapInArrow(_checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-rows")
     # One row per file: the ids in the files before it.
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)),

@@ -4,9 +4,9 @@ ORC keeps a column of integers as run-length encoded stripes with an index of ro
 and Bloom filters on the document id. A reader takes whole stripes in parallel, and looks
 up single documents by skipping the stripes and row groups that cannot hold them.
 
-Texts are encoded once per distinct run of non-space characters in a block of texts,
-by the tokenizer library itself; a byte-level tokenizer never joins characters across the
-start of white space, so the ids are those of the whole text. Every document ends with an
+Texts are cut at spaces and every distinct segment is encoded once, by the tokenizer library
+itself; a byte-level tokenizer never joins characters across the start of white space, so
+the ids are those of the whole text. Every document ends with an
 end id, also an empty or null text. Repeated document ids are kept as rows of their own.
 """
 
@@ -16,13 +16,14 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinnet.llm.segments import distinct_segments, take_runs, text_lists
+from kinnet.llm.segments import take_runs, text_lists
 from kinnet.llm.storage import written
 from kinnet.session import run_dir
 from kinnet.sources.tables import read_table
@@ -30,40 +31,78 @@ from kinnet.sources.tables import read_table
 #: Characters with Unicode's White_Space property, as the tokenizer's split pattern has them.
 SPACE = r" \t-\r\x85\xa0  -     　"
 segments_of = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
-
-
-#: Ids of segments met before, as bytes of 32-bit integers. A worker process keeps them from
-#: task to task; beyond ``KNOWN_SEGMENTS`` it starts afresh, which changes no result.
-KNOWN_SEGMENTS = 500_000
-_known: dict[str, dict[str, bytes]] = {}
+#: A space inside or at the end of a longer run of white space, where a text must not be cut.
+long_space = re.compile(f"\0|[{SPACE}] (?:[{SPACE}]|\\Z)").search
+plain_segment = re.compile(f" ?[^{SPACE}]+").fullmatch
+
+#: A worker process keeps the ids of so many segments from task to task; beyond that it starts
+#: afresh, which changes no result.
+KNOWN_SEGMENTS = 1_000_000
+
+
+def cut_text(text: str) -> list[str]:
+    """Segments of a text whose ids, joined, are those of the text."""
+    return segments_of(text) if long_space(text) else text.replace(" ", "\0 ").split("\0")
+
+
+class SegmentIds:
+    """Ids of the segments met so far; None stands for the end of a document."""
+
+    def __init__(self, tokenizer_file: str, end_id: int):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.end_id = end_id
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str | None, int] = {None: 0}
+        self.ids, self.offsets = np.array([self.end_id], np.int32), np.array([0, 1])
+
+    def add(self, segments: list[str]) -> None:
+        """Encodes new segments: those without inner white space many at a time, with line breaks between them."""
+        plain = [s for s in segments if plain_segment(s)]
+        other = [s for s in segments if not plain_segment(s)]
+        lines = ["\n".join(plain[k:k + 1000]) + "\n" for k in range(0, len(plain), 1000)]
+        encode = lambda texts: [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(
+            texts, add_special_tokens=False)]
+        joined = np.concatenate([np.zeros(0, np.int32), *encode(lines)])
+        breaks = joined == self.line_break
+        rest = encode(other)
+        sizes = np.concatenate([np.diff(np.flatnonzero(breaks), prepend=-1) - 1, [len(r) for r in rest]]).astype(np.int64)
+        self.place.update(zip(plain + other, range(len(self.place), len(self.place) + len(segments))))
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, joined[~breaks], *rest])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids, each text with the end id, and the texts' offsets among them."""
+        parts = [[*cut_text(t), None] for t in texts]
+        distinct = set(chain.from_iterable(parts))
+        new = distinct - self.place.keys()
+        if len(self.place) + len(new) > KNOWN_SEGMENTS:
+            self.forget()
+            new = distinct - self.place.keys()
+        self.add(list(new))
+        bounds = np.cumsum([0, *map(len, parts)])
+        codes = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64, bounds[-1])
+        ids, at = take_runs(self.ids, self.offsets, codes)
+        return ids, at[bounds]
+
+
+_known: dict[tuple[str, int], SegmentIds] = {}
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core already
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    known = _known.setdefault(tokenizer_file, {})
+    known = _known.get((tokenizer_file, end_id)) or _known.setdefault(
+        (tokenizer_file, end_id), SegmentIds(tokenizer_file, end_id))
     for batch in batches:
         for first, end, texts in text_lists(batch.column(1)):
-            codes, bounds, parts = distinct_segments(texts, segments_of)
-            new = [p for p in parts if p not in known]
-            if len(known) + len(new) > KNOWN_SEGMENTS:
-                known.clear()
-                new = parts
-            for start in range(0, len(new), 50_000):
-                some = new[start:start + 50_000]
-                for part, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    known[part] = np.array(e.ids, np.int32).tobytes()
-            # The end id is one more segment, put after the last one of every text.
-            ids = [*map(known.__getitem__, parts), np.array([end_id], np.int32).tobytes()]
-            codes = np.insert(codes, bounds[1:], len(parts))
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-            flat, at = take_runs(np.frombuffer(b"".join(ids), np.int32), offsets, codes)
-            at = at[bounds + np.arange(len(bounds))].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, end - first), pa.ListArray.from_arrays(at, flat)], ["doc_id", "ids"])
+            ids, at = known.encode(texts)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.ListArray.from_arrays(
+                at.astype(np.int32), ids)], ["doc_id", "ids"])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,

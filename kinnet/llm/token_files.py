@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain
 
 import numpy as np
@@ -61,20 +61,32 @@ class SegmentIds:
         self.place: dict[str | None, int] = {None: 0}
         self.ids, self.offsets = np.array([self.end_id], np.int32), np.array([0, 1])
 
-    def add(self, segments: list[str]) -> None:
-        """Encodes new segments: those without inner white space many at a time, with line breaks between them."""
+    def add(self, segments: set[str | None]) -> None:
+        """Takes in new segments; a word with punctuation behind it is put together from the two."""
+        ended = {s: (word, s[len(word):]) for s in segments
+                 if (word := s.rstrip(".,;:!?")) != s and word[-1:].isalpha()}
+        self._add_encoded((segments - ended.keys() | set(chain.from_iterable(ended.values()))) - self.place.keys())
+        codes = np.fromiter(map(self.place.__getitem__, chain.from_iterable(ended.values())), np.int64)
+        ids, at = take_runs(self.ids, self.offsets, codes)
+        self._store(ended, np.diff(at[::2]), ids)
+
+    def _add_encoded(self, segments: set[str]) -> None:
+        """Encodes segments, those without inner white space many at a time with line breaks between them."""
         plain = [s for s in segments if plain_segment(s)]
-        other = [s for s in segments if not plain_segment(s)]
-        lines = ["\n".join(plain[k:k + 1000]) + "\n" for k in range(0, len(plain), 1000)]
         encode = lambda texts: [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(
             texts, add_special_tokens=False)]
-        joined = np.concatenate([np.zeros(0, np.int32), *encode(lines)])
+        joined = np.concatenate([np.zeros(0, np.int32), *encode(
+            ["\n".join(plain[k:k + 10_000]) + "\n" for k in range(0, len(plain), 10_000)])])
         breaks = joined == self.line_break
-        rest = encode(other)
-        sizes = np.concatenate([np.diff(np.flatnonzero(breaks), prepend=-1) - 1, [len(r) for r in rest]]).astype(np.int64)
-        self.place.update(zip(plain + other, range(len(self.place), len(self.place) + len(segments))))
+        self._store(plain, np.diff(np.flatnonzero(breaks), prepend=-1) - 1, joined[~breaks])
+        other = list(segments.difference(plain))
+        ids = encode(other)
+        self._store(other, np.array([len(x) for x in ids], np.int64), np.concatenate([np.zeros(0, np.int32), *ids]))
+
+    def _store(self, segments: Collection[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.place.update(zip(segments, range(len(self.place), len(self.place) + len(segments))))
         self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, joined[~breaks], *rest])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, each text with the end id, and the texts' offsets among them."""
@@ -84,7 +96,7 @@ class SegmentIds:
         if len(self.place) + len(new) > KNOWN_SEGMENTS:
             self.forget()
             new = distinct - self.place.keys()
-        self.add(list(new))
+        self.add(new)
         bounds = np.cumsum([0, *map(len, parts)])
         codes = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64, bounds[-1])
         ids, at = take_runs(self.ids, self.offsets, codes)

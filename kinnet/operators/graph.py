@@ -111,6 +111,36 @@ def search_related(edges: DataFrame, product_id: str) -> DataFrame:
         F.row_number().over(w).cast("int").alias("rank"))
 
 
+def search_many(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Products related to each distinct ``product_id`` of ``ids``, strongest first.
+
+    An id that no edge leaves has one row with nulls. Only edges of ids asked for are ranked,
+    and both joins and the ranking share one partitioning by the source product.
+    """
+    asked = ids.select("product_id").distinct()
+    hits = edges.join(asked.withColumnRenamed("product_id", "src"), "src", "left_semi")
+    ranked = rank_related(hits, None).withColumn("relation", relation_name())
+    return asked.join(ranked.withColumnRenamed("src", "product_id"), "product_id", "left").select(
+        "product_id", "dst", "weight", "type", "relation", "rank")
+
+
+def recommend_for_reviewers(reviews: DataFrame, edges: DataFrame, top_k: int = 10) -> DataFrame:
+    """The ``top_k`` products most strongly related to those that each reviewer has reviewed.
+
+    Products that the reviewer has reviewed are left out. ``via`` is the reviewed product that
+    leads to the recommended one by the strongest edge (smallest id on ties). Reviewers of one
+    popular product may be a large share of all; that join is left to adaptive execution to split.
+    """
+    own = reviews.select("reviewer_id", "asin").distinct()
+    # The smallest of (-weight, src) is the strongest edge; one row per candidate leaves the map side.
+    best = F.min(F.struct((-F.col("weight")).alias("order"), "src", "type")).alias("best")
+    found = (own.join(edges, own["asin"] == edges["src"]).groupBy("reviewer_id", "dst").agg(best)
+             .join(own.withColumnRenamed("asin", "dst"), ["reviewer_id", "dst"], "left_anti"))
+    w = Window.partitionBy("reviewer_id").orderBy("best.order", "dst")
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_k).select(
+        "reviewer_id", "dst", (-F.col("best.order")).alias("score"), "best.type", F.col("best.src").alias("via"), "rank")
+
+
 def no_result_message(product_id: str) -> str:
     return NO_RESULT_MESSAGE + product_id
 

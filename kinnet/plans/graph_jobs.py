@@ -9,7 +9,7 @@ from kinnet.operators import graph as g
 from kinnet.session import run_dir
 from kinnet.sources import storage
 from kinnet.sources.scored import parse_scored_lines, rejected_scored_lines, valid_scored_lines
-from kinnet.sources.tables import CATALOG, SCORED_LINES, read_table
+from kinnet.sources.tables import CATALOG, REVIEWS, SCORED_LINES, SEARCH_IDS, read_table
 
 
 def _lines(spark, base_dir):
@@ -94,9 +94,17 @@ def busiest_source(edge_df: DataFrame) -> str | None:
 
 
 def search_related_products_job(spark: SparkSession, base_dir: str,
-                                product_id: str | None = None) -> DataFrame:
-    """Products related to one product, strongest first (the busiest source by default)."""
-    e = edges(spark, base_dir)
+                                product_id: str | None = None, graph_dir: str | None = None) -> DataFrame:
+    """Products related to one product, strongest first (the busiest source by default).
+
+    With ``graph_dir``, a stored graph is searched; for a given product only its bucket is read.
+    """
+    if graph_dir is None:
+        e = edges(spark, base_dir)
+    elif product_id is None:
+        e, _ = storage.read_graph(spark, graph_dir)
+    else:
+        e = storage.lookup_edges(spark, graph_dir, product_id)
     product_id = product_id if product_id is not None else busiest_source(e)
     result = g.search_related(e, product_id or "")
     if result.limit(1).count() == 0:
@@ -104,6 +112,26 @@ def search_related_products_job(spark: SparkSession, base_dir: str,
     return result
 
 
+def search_related_products_for_ids_job(spark: SparkSession, base_dir: str,
+                                        graph_dir: str | None = None) -> DataFrame:
+    """Products related to each id of a table; ids without results have a row of nulls.
+
+    A stored graph is searched: that in ``graph_dir``, or one built from the score lines first.
+    """
+    if graph_dir is None:
+        graph_dir = f"{run_dir(spark, 'graph-search')}/graph"
+        e = edges(spark, base_dir)
+        storage.write_graph(e, g.graph_vertices(e), graph_dir)
+    stored, _ = storage.read_graph(spark, graph_dir)
+    return g.search_many(stored, read_table(spark, base_dir, SEARCH_IDS, "product_id"))
+
+
+def recommend_for_reviewers_job(spark: SparkSession, base_dir: str, top_k: int = 10) -> DataFrame:
+    """Products that each reviewer does not know yet, by their relation to reviewed ones."""
+    return g.recommend_for_reviewers(read_table(spark, base_dir, REVIEWS, "reviewer_id", "asin"),
+                                     edges(spark, base_dir), top_k)
+
+
 def products_without_results_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog products that search would find nothing for."""
     return g.products_without_results(read_table(spark, base_dir, CATALOG, "asin"), edges(spark, base_dir))

@@ -142,6 +142,24 @@ SELECT line_id, kind, src, dst, value FROM valid WHERE isfinite(value)"""
 
 BUILD_PRODUCT_GRAPH_SQL = "WITH " + VALID_LINES + " SELECT src, dst, weight, type FROM edges"
 
+SEARCH_RELATED_PRODUCTS_FOR_IDS_SQL = "WITH " + VALID_LINES + """
+SELECT i.product_id, e.dst, e.weight, e.type,
+       CASE e.type WHEN 0 THEN 'complementry' WHEN 1 THEN 'supplementry' END AS relation,
+       CASE WHEN e.dst IS NOT NULL THEN
+         row_number() OVER (PARTITION BY i.product_id ORDER BY e.weight DESC, e.dst) END AS rank
+FROM (SELECT DISTINCT product_id FROM search_ids) i LEFT JOIN edges e ON e.src = i.product_id"""
+
+RECOMMEND_FOR_REVIEWERS_SQL = "WITH " + VALID_LINES + """,
+own AS (SELECT DISTINCT reviewer_id, asin FROM product_reviews),
+paths AS (
+  SELECT o.reviewer_id, e.dst, e.weight AS score, e.type, e.src AS via,
+         row_number() OVER (PARTITION BY o.reviewer_id, e.dst ORDER BY e.weight DESC, e.src) AS place
+  FROM own o JOIN edges e ON e.src = o.asin
+  WHERE NOT EXISTS (SELECT 1 FROM own k WHERE k.reviewer_id = o.reviewer_id AND k.asin = e.dst)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY reviewer_id ORDER BY score DESC, dst) AS rank FROM paths WHERE place = 1)
+SELECT reviewer_id, dst, score, type, via, rank FROM ranked WHERE rank <= 10"""
+
 EDGE_COUNTS_SQL = "WITH " + VALID_LINES + """,
 kinds AS (SELECT 'relation' AS kind UNION ALL SELECT 'type')
 SELECT k.kind,

@@ -33,8 +33,8 @@ def write_graph(edges: DataFrame, vertices: DataFrame, path: str,
                 buckets: int = EDGE_BUCKETS) -> None:
     """Store edges partitioned by source bucket, and the vertex table."""
     bucketed = edges.withColumn("src_bucket", src_bucket(F.col("src"), buckets))
-    # One file per bucket folder: repartition on the partition column first.
-    write_table(bucketed.repartition("src_bucket"), f"{path}/edges", ["src_bucket"])
+    # Rows of a bucket go to few tasks, so to few files; large buckets are split over more of them.
+    write_table(bucketed.hint("rebalance", F.col("src_bucket")), f"{path}/edges", ["src_bucket"])
     write_table(vertices, f"{path}/vertices")
 
 

@@ -15,6 +15,7 @@ QA = "product_qa"
 RAW_DUMP = "raw_dump"
 PAIR_EXAMPLES = "pair_examples"
 SCORED_LINES = "scored_lines"
+SEARCH_IDS = "search_ids"
 STOP_WORDS = "stop_words"
 
 

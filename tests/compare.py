@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("product_meta", "product_reviews", "product_qa", "raw_dump", "pair_examples",
-          "scored_lines", "stop_words")
+          "scored_lines", "search_ids", "stop_words")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

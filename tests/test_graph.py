@@ -7,10 +7,12 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kinnet.operators import graph as g
 from kinnet.plans import graph_jobs as gj
 from kinnet.sources.scored import valid_scored_lines
+from kinnet.sources.storage import lookup_edges
 
 ID = r"u?'([^'\"]+)'"
 REL = re.compile(rf"\(({ID}), ({ID}), ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)")
@@ -55,6 +57,17 @@ def test_write_and_reload(spark, base, scratch):
     assert got == python_edges(base)
 
 
+def test_search_of_a_stored_graph_reads_one_bucket(spark, base, scratch):
+    gj.write_and_reload_graph_job(spark, base, scratch)
+    expected = gj.search_related_products_job(spark, base)
+    product = gj.busiest_source(gj.edges(spark, base))
+    found = gj.search_related_products_job(spark, base, product, graph_dir=f"{scratch}/graph")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    read = lookup_edges(spark, f"{scratch}/graph", product)
+    assert len({r.f.rsplit("/", 1)[0] for r in read.select(F.input_file_name().alias("f")).collect()}) == 1
+    assert "PartitionFilters: [isnotnull(src_bucket" in read._jdf.queryExecution().toString()
+
+
 def test_rank_top_k(spark, base):
     edges = python_edges(base)
     by = {}

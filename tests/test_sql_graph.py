@@ -21,6 +21,8 @@ CASES = [
     ("rank_related_top_k", gj.rank_related_top_k_job, sql.RANK_RELATED_TOP_K_SQL),
     ("graph_triplets", gj.graph_triplets_job, sql.GRAPH_TRIPLETS_SQL),
     ("two_hop_recommendations", gj.two_hop_recommendations_job, sql.TWO_HOP_RECOMMENDATIONS_SQL),
+    ("search_related_products_for_ids", gj.search_related_products_for_ids_job, sql.SEARCH_RELATED_PRODUCTS_FOR_IDS_SQL),
+    ("recommend_for_reviewers", gj.recommend_for_reviewers_job, sql.RECOMMEND_FOR_REVIEWERS_SQL),
     ("read_pair_examples", mj.read_pair_examples_job, sql.READ_PAIR_EXAMPLES_SQL),
     ("align_pair_features", mj.align_pair_features_job, sql.ALIGN_PAIR_FEATURES_SQL),
     ("pair_likelihood", mj.pair_likelihood_job, sql.PAIR_LIKELIHOOD_SQL),

@@ -75,7 +75,10 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _members(docs: DataFrame) -> DataFrame:
-    """(doc_id, n, member, bits) per document, and (slot, count) of frequent shingle hashes."""
+    """(doc_id, n, member, bits) per document, and (slot, count) of shingle hashes.
+
+    Every task reports the slots that hold more than usual; which are frequent shows in their sums.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
@@ -87,7 +90,7 @@ def _members(docs: DataFrame) -> DataFrame:
             none = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(member, pa.int64()),
                                               pa.array(bits, pa.binary()), none, none], names)
-        slots = np.flatnonzero(counts > 3 * counts.mean() + 3)
+        slots = np.flatnonzero(counts > counts.mean())
         none = pa.nulls(len(slots), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.nulls(len(slots), key), none, none, pa.nulls(len(slots), pa.binary()),
                                           pa.array(slots), pa.array(counts[slots])], names)
@@ -201,7 +204,9 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = (profile.where("n > 0").groupBy("member")
                .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")))
     frequency = np.zeros(1 << SKETCH_BITS, np.int64)
-    for row in profile.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("n")).toLocalIterator():
+    usual = (profile.agg(F.sum("n")).first()[0] or 0) / len(frequency)
+    for row in (profile.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("n"))
+                .where(F.col("n") > 2 * usual + 3).toLocalIterator()):
         frequency[row["slot"]] = row["n"]
 
     group = Window.partitionBy("shingle", "part")

@@ -7,8 +7,9 @@ the k that makes its estimated number of candidates cheapest: texts with frequen
 get longer prefixes and in return need more shared shingles before anything is compared. For
 a pair, both sizes are known, and only as much of each prefix counts as they call for.
 
-Pairs are not formed within a group of copies. Equal sets become one member. For every
-prefix shingle the member most typical of its kind is compared first with all others; what
+Pairs are not formed within a group of copies. Equal sets become one member. Shingles that
+the same members share, as those of a repeated passage, count as one row with a number. For
+each, the member most typical of its kind is compared first with all others; what
 links to it forms a part, and only pairs between different parts remain to be tried.
 Candidates are cut down with small bit maps that never reject a true link, and the rest is
 decided on the full sets. Texts themselves are never shuffled.
@@ -210,10 +211,15 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         frequency[row["slot"]] = row["n"]
 
     group = Window.partitionBy("shingle", "part")
-    prefixes = written(
+    shared = written(
         _prefixes(docs, frequency, percent)
         .withColumns({"least": F.min("member").over(group), "most": F.max("member").over(group)})
         .where("frequent or least != most").drop("least", "most", "part", "frequent").distinct(), "shared-prefixes")
+    sharers = (shared.groupBy("shingle").agg(F.bit_xor(F.xxhash64("member")).alias("sharers"), F.count("*").alias("k"))
+               .where("k > 1").drop("k"))
+    prefixes = written(
+        shared.join(sharers, "shingle").groupBy("sharers", "member", "n", "matches", "typical")
+        .agg(F.min("at").alias("at"), F.count("*").alias("times")), "prefixes")
 
     def candidates(pairs: DataFrame) -> DataFrame:
         # Sets of these sizes that link share at least ``need`` shingles, so ``matches`` of them
@@ -221,13 +227,13 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         need = f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}"
         return (pairs.where(f"{need} <= least(n_a, n_b)")
                 .where(f"at_a < n_a - {need} + matches and at_b < n_b - {need} + matches")
-                .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"), F.min("matches").alias("matches"))
+                .groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("shared"), F.min("matches").alias("matches"))
                 .where("shared >= matches").select("a", "b", "n_a", "n_b"))
 
-    # First the most typical member of every shingle with each of the others.
-    typical = prefixes.groupBy("shingle").agg(F.max(F.struct("typical", "member", "n", "matches", "at")).alias("t"))
-    star = prefixes.join(typical, "shingle").where("t.member != member").select(
-        F.col("t.member").alias("a"), F.col("member").alias("b"), F.col("t.n").alias("n_a"), F.col("n").alias("n_b"),
+    # First the most typical of the members that share something with each of the others.
+    typical = prefixes.groupBy("sharers").agg(F.max(F.struct("typical", "member", "n", "matches", "at")).alias("t"))
+    star = prefixes.join(typical, "sharers").where("t.member != member").select(
+        "times", F.col("t.member").alias("a"), F.col("member").alias("b"), F.col("t.n").alias("n_a"), F.col("n").alias("n_b"),
         F.col("t.at").alias("at_a"), F.col("at").alias("at_b"), F.least("t.matches", "matches").alias("matches"))
     links = written(_linked(docs, members, candidates(star), percent), "first-links")
     # Members that link to the same one are connected; of several, the one with most links counts.
@@ -236,17 +242,17 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         busy.select(F.col("a").alias("member"), "count", F.col("a").alias("part"))) \
         .groupBy("member").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
 
-    # Then what shares a shingle across parts; rows of the typical member's part, which may be
+    # Then what shares shingles across parts; rows of the typical member's part, which may be
     # most of all, are never paired with each other.
     labelled = prefixes.join(parts, "member", "left") \
         .withColumn("part", F.coalesce("part", "member"))
-    mixed_up = labelled.groupBy("shingle").agg(
+    mixed_up = labelled.groupBy("sharers").agg(
         F.max_by("part", F.struct("typical", "member")).alias("main"), F.min("part").alias("least"),
-        F.max("part").alias("most")).where("least != most").select("shingle", "main")
-    rows = written(labelled.join(mixed_up, "shingle"), "open-prefixes")
-    side = lambda rows, name: rows.select("shingle", "main", *[
+        F.max("part").alias("most")).where("least != most").select("sharers", "main")
+    rows = written(labelled.join(mixed_up, "sharers"), "open-prefixes")
+    side = lambda rows, name: rows.select("sharers", "main", "times", *[
         F.col(c).alias(f"{c}_{name}") for c in ("n", "at", "matches", "part")], F.col("member").alias(name))
-    across = (side(rows.where("part != main"), "a").join(side(rows, "b").drop("main"), "shingle")
+    across = (side(rows.where("part != main"), "a").join(side(rows, "b").drop("main", "times"), "sharers")
               .where("part_a != part_b and (part_b = main or a < b)")
               .withColumn("matches", F.least("matches_a", "matches_b")))
     links = links.union(_linked(docs, members, candidates(across), percent))

@@ -33,7 +33,7 @@ from kinnet.llm.storage import written
 from kinnet.operators.components import connected_components
 from kinnet.sources.tables import read_table
 
-SKETCH_BITS = 20
+SKETCH_BITS = 23
 FILTER_BITS = 1 << 24
 MAX_MATCHES = 4
 
@@ -81,7 +81,7 @@ def _members(docs: DataFrame) -> DataFrame:
     Every task reports the slots that hold more than usual; which are frequent shows in their sums.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
+        counts = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch.column(1)):
@@ -91,10 +91,10 @@ def _members(docs: DataFrame) -> DataFrame:
             none = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(member, pa.int64()),
                                               pa.array(bits, pa.binary()), none, none], names)
-        slots = np.flatnonzero(counts > counts.mean())
+        slots = np.flatnonzero(counts > counts.mean() + 1)
         none = pa.nulls(len(slots), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.nulls(len(slots), key), none, none, pa.nulls(len(slots), pa.binary()),
-                                          pa.array(slots), pa.array(counts[slots])], names)
+                                          pa.array(slots), pa.array(counts[slots].astype(np.int64))], names)
 
     names = ["doc_id", "n", "member", "bits", "slot", "count"]
     kind = dict(docs.dtypes)["doc_id"]
@@ -103,12 +103,14 @@ def _members(docs: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, n long, member long, bits binary, slot long, count long")
 
 
-def _prefixes(docs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
+def _prefixes(docs: DataFrame, slots: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
     """(shingle, at, part, frequent, member, n, matches, typical) for the prefix of every text."""
     names = ["shingle", "at", "part", "frequent", "member", "n", "matches", "typical"]
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(1 << SKETCH_BITS, np.int64)
+        frequency[slots] = counts
         for batch in batches:
             found: list[tuple] = []
             for shingles in shingle_sets(batch.column(0)):
@@ -204,15 +206,14 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     own = profile.where("n is not null").select("doc_id", "n", "member")
     members = (profile.where("n > 0").groupBy("member")
                .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")))
-    frequency = np.zeros(1 << SKETCH_BITS, np.int64)
-    usual = (profile.agg(F.sum("n")).first()[0] or 0) / len(frequency)
-    for row in (profile.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("n"))
-                .where(F.col("n") > 2 * usual + 3).toLocalIterator()):
-        frequency[row["slot"]] = row["n"]
+    # Fewer than half of the slots can hold twice the usual number.
+    usual = (profile.agg(F.sum("n")).first()[0] or 0) / (1 << SKETCH_BITS)
+    frequent = (profile.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("count"))
+                .where(F.col("count") > 2 * usual + 3).toArrow())
 
     group = Window.partitionBy("shingle", "part")
     shared = written(
-        _prefixes(docs, frequency, percent)
+        _prefixes(docs, frequent["slot"].to_numpy(), frequent["count"].to_numpy(), percent)
         .withColumns({"least": F.min("member").over(group), "most": F.max("member").over(group)})
         .where("frequent or least != most").drop("least", "most", "part", "frequent").distinct(), "shared-prefixes")
     sharers = (shared.groupBy("shingle").agg(F.bit_xor(F.xxhash64("member")).alias("sharers"), F.count("*").alias("k"))

@@ -11,8 +11,8 @@ Pairs are not formed within a group of copies. Equal sets become one member. Shi
 the same members share, as those of a repeated passage, count as one row with a number. For
 each, the member most typical of its kind is compared first with all others; what
 links to it forms a part, and only pairs between different parts remain to be tried.
-Candidates are cut down with small bit maps that never reject a true link, and the rest is
-decided on the full sets. Texts themselves are never shuffled.
+Candidates are cut down with parity sketches, then with small bit maps; neither ever rejects a
+true link. The rest is decided on the full sets. Texts themselves are never shuffled.
 
 Words are separated by ASCII white space and A-Z is lower-cased. A text with fewer than five
 words is one shingle; null or empty texts have none and link with nothing. Rows that repeat
@@ -36,6 +36,7 @@ from kinnet.sources.tables import read_table
 SKETCH_BITS = 23
 FILTER_BITS = 1 << 24
 MAX_MATCHES = 4
+PARITY = tuple(f"parity_{k}" for k in range(8))
 
 
 def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
@@ -59,6 +60,16 @@ def bit_map(shingles: np.ndarray) -> bytes:
     return np.packbits(flags, bitorder="little").tobytes()
 
 
+def parities(shingles: np.ndarray) -> list[int]:
+    """Whether an odd number of the set's hashes falls on each of 64 bits for every name in PARITY.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    slots = 64 * len(PARITY)
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % slots, minlength=slots) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist()
+
+
 def may_link(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> bool:
     """False only when the bit maps prove that too many shingles differ."""
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -76,7 +87,7 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def _members(docs: DataFrame) -> DataFrame:
-    """(doc_id, n, member, bits) per document, and (slot, count) of shingle hashes.
+    """(doc_id, n, member, bits, parities) per document, and (slot, count) of shingle hashes.
 
     Every task reports the slots that hold more than usual; which are frequent shows in their sums.
     """
@@ -86,21 +97,22 @@ def _members(docs: DataFrame) -> DataFrame:
             rows = []
             for shingles in shingle_sets(batch.column(1)):
                 np.add.at(counts, (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
-                rows.append((len(shingles), set_key(shingles), bit_map(shingles)))
-            n, member, bits = zip(*rows) if rows else ((), (), ())
+                rows.append((bit_map(shingles), len(shingles), set_key(shingles), *parities(shingles)))
+            bits, *numbers = zip(*rows) if rows else [()] * (3 + len(PARITY))
             none = pa.nulls(len(rows), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(member, pa.int64()),
-                                              pa.array(bits, pa.binary()), none, none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.binary()), none, none,
+                                              *(pa.array(x, pa.int64()) for x in numbers)], names)
         slots = np.flatnonzero(counts > counts.mean() + 1)
         none = pa.nulls(len(slots), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(slots), key), none, none, pa.nulls(len(slots), pa.binary()),
-                                          pa.array(slots), pa.array(counts[slots].astype(np.int64))], names)
+        yield pa.RecordBatch.from_arrays([
+            pa.nulls(len(slots), key), pa.nulls(len(slots), pa.binary()), pa.array(slots),
+            pa.array(counts[slots].astype(np.int64)), *[none] * (2 + len(PARITY))], names)
 
-    names = ["doc_id", "n", "member", "bits", "slot", "count"]
+    names = ["doc_id", "bits", "slot", "count", "n", "member", *PARITY]
     kind = dict(docs.dtypes)["doc_id"]
     key = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n long, member long, bits binary, slot long, count long")
+        run, f"doc_id {kind}, bits binary, " + ", ".join(f"{name} long" for name in names[2:]))
 
 
 def _prefixes(docs: DataFrame, slots: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -205,7 +217,7 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     profile = written(_members(docs), "members")
     own = profile.where("n is not null").select("doc_id", "n", "member")
     members = (profile.where("n > 0").groupBy("member")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits")))
+               .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bits", *PARITY))))
     # Fewer than half of the slots can hold twice the usual number.
     usual = (profile.agg(F.sum("n")).first()[0] or 0) / (1 << SKETCH_BITS)
     frequent = (profile.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("count"))
@@ -222,10 +234,11 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         shared.join(sharers, "shingle").groupBy("sharers", "member", "n", "matches", "typical")
         .agg(F.min("at").alias("at"), F.count("*").alias("times")), "prefixes")
 
+    # Sets of these sizes that link share at least ``need`` shingles.
+    need = f"(({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent})"
+
     def candidates(pairs: DataFrame) -> DataFrame:
-        # Sets of these sizes that link share at least ``need`` shingles, so ``matches`` of them
-        # lie among the first n - need + matches of either set.
-        need = f"({percent} * (n_a + n_b) + {99 + percent}) div {100 + percent}"
+        # ``matches`` of the shared ones lie among the first n - need + matches of either set.
         return (pairs.where(f"{need} <= least(n_a, n_b)")
                 .where(f"at_a < n_a - {need} + matches and at_b < n_b - {need} + matches")
                 .groupBy("a", "b", "n_a", "n_b").agg(F.sum("times").alias("shared"), F.min("matches").alias("matches"))
@@ -250,11 +263,13 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     mixed_up = labelled.groupBy("sharers").agg(
         F.max_by("part", F.struct("typical", "member")).alias("main"), F.min("part").alias("least"),
         F.max("part").alias("most")).where("least != most").select("sharers", "main")
-    rows = written(labelled.join(mixed_up, "sharers"), "open-prefixes")
+    rows = written(labelled.join(mixed_up, "sharers").join(members.select("member", *PARITY), "member"), "open-prefixes")
     side = lambda rows, name: rows.select("sharers", "main", "times", *[
-        F.col(c).alias(f"{c}_{name}") for c in ("n", "at", "matches", "part")], F.col("member").alias(name))
+        F.col(c).alias(f"{c}_{name}") for c in ("n", "at", "matches", "part", *PARITY)], F.col("member").alias(name))
+    differing = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in PARITY)
     across = (side(rows.where("part != main"), "a").join(side(rows, "b").drop("main", "times"), "sharers")
               .where("part_a != part_b and (part_b = main or a < b)")
+              .where(f"{differing} <= n_a + n_b - 2 * {need}")
               .withColumn("matches", F.least("matches_a", "matches_b")))
     links = links.union(_linked(docs, members, candidates(across), percent))
     parts = written(connected_components(written(links, "all-links").toDF("src", "dst")), "components")

@@ -3,12 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kinnet.llm.decontaminate import find_leaks
 from kinnet.llm.exact_dedup import mark_duplicates
-from kinnet.llm.jaccard_join import similar_texts
+from kinnet.llm.jaccard_join import parities, similar_texts
 from kinnet.llm.language_id import fit_field, fit_languages, label_languages
 from kinnet.llm.line_dedup import dedup_lines
 from kinnet.llm.quality import fit_quality, score_quality
@@ -125,3 +126,24 @@ def test_marginals_equal_enumeration():
         for t, s in enumerate(path):
             total[t, s] += weight
     assert found[:4] == pytest.approx(total / total.sum(1, keepdims=True))
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    pick = np.random.default_rng(5)
+    for size, other in ((0, 3), (1, 1), (40, 60), (900, 1000), (5000, 10)):
+        a = pick.integers(0, 1 << 63, size, np.uint64)
+        b = np.concatenate([a[: size // 2], pick.integers(0, 1 << 63, other, np.uint64)])
+        bits = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(parities(a), parities(b)))
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_texts_that_share_a_passage_do_not_hide_similar_ones(spark):
+    # Made-up words: all texts hold one passage, every third is a near copy of the one before it.
+    passage = [f"common{k}" for k in range(60)]
+    rows, words = [], []
+    for k in range(90):
+        words = [*words[:-1], f"last{k}"] if k % 3 == 2 else passage + [f"w{k}x{j}" for j in range(80)]
+        rows.append((k, " ".join(words)))
+    rows += [(90, None), (91, ""), (92, " ".join(passage))]
+    found = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: k - 1 if k < 90 and k % 3 == 2 else k for k in range(93)}

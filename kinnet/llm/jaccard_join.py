@@ -270,7 +270,10 @@ def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     across = (side(rows.where("part != main"), "a").join(side(rows, "b").drop("main", "times"), "sharers")
               .where("part_a != part_b and (part_b = main or a < b)")
               .where(f"{differing} <= n_a + n_b - 2 * {need}")
-              .withColumn("matches", F.least("matches_a", "matches_b")))
+              .withColumn("matches", F.least("matches_a", "matches_b"))
+              # Which side a member is on differs by group of sharers; a pair is counted in one order.
+              .withColumns({x: F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)) for u, v in ("ab", "ba")
+                            for x, y in ((u, v), (f"n_{u}", f"n_{v}"), (f"at_{u}", f"at_{v}"))}))
     links = links.union(_linked(docs, members, candidates(across), percent))
     parts = written(connected_components(written(links, "all-links").toDF("src", "dst")), "components")
 

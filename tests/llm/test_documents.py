@@ -147,3 +147,26 @@ def test_texts_that_share_a_passage_do_not_hide_similar_ones(spark):
     rows += [(90, None), (91, ""), (92, " ".join(passage))]
     found = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {k: k - 1 if k < 90 and k % 3 == 2 else k for k in range(93)}
+
+
+def test_short_texts_and_their_versions_are_all_linked(spark):
+    # Made-up words, other ones for each family, so only texts of one family can be similar.
+    pick, texts, group = random.Random(11), [], []
+    for family in range(600):
+        words = [f"w{family}x{j}" for j in range(pick.randint(9, 16) if family % 2 else 10)]
+        versions = [words, words[1:], [*words, "and", f"more{family}"]]
+        if family % 3 == 0:
+            for k in range(4):
+                versions.append([*versions[-1][pick.randint(0, 1):], *(f"v{family}x{k}x{j}" for j in range(pick.randint(0, 2)))])
+        pick.shuffle(versions)
+        sets = [{tuple(v[i:i + 5]) for i in range(len(v) - 4)} for v in versions]
+        own = list(range(len(texts), len(texts) + len(sets)))
+        for _ in sets:
+            for a, x in enumerate(sets):
+                for b, y in enumerate(sets):
+                    if 100 * len(x & y) >= 75 * len(x | y):
+                        own[a] = own[b] = min(own[a], own[b])
+        texts += [" ".join(v) for v in versions]
+        group += own
+    found = similar_texts(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))

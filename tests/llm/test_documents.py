@@ -88,6 +88,20 @@ def test_benchmark_questions_with_other_values(spark):
     assert got == {(1, 1): 0, (2, 1): 4}
 
 
+def leaks(spark, items, docs):
+    return {(r.doc_id, r.item_id): (r.words, r.changed) for r in find_leaks(
+        spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id int, text string")).collect()}
+
+
+def test_benchmark_questions_word_for_word(spark):
+    # Made-up questions: mostly numbers, mostly names, and shorter than a window.
+    items = [(1, "Sort 14 3 27 9 41 5 18 22 from least to greatest"), (2, "Did Ann Bob Cleo Dan Eve Finn Gus Hal Ida Jon meet Kim?"),
+             (3, "What is 12 times 7?"), (4, "Name the largest moon")]
+    docs = [(k, f"Some words before. {text} And some after.") for k, text in items]
+    docs += [(5, "what is 13 times 7"), (6, "name the moon"), (7, "12 times"), (8, "Name the largest"), (9, "moon")]
+    assert leaks(spark, items, docs) == {(1, 1): (13, 0), (2, 2): (13, 0), (3, 3): (5, 0), (4, 4): (4, 0)}
+
+
 def test_quality_on_held_out_rows(spark):
     rows = [(k, " ".join(prose(k, 80)) if k % 3 else "BUY!! " * 40 + str(k)) for k in range(300)]
     docs = spark.createDataFrame([*rows, (1000, None), (1001, "")], SCHEMA)

@@ -1,7 +1,8 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
-Texts are turned into templates: numbers, names (capitalised words inside a
-sentence) and units of measure become typed slots, other words are lower-cased. Windows of ``window`` template words are joined by
+Texts are turned into templates: numbers, names (capitalised words) and units of measure
+become typed slots, other words are lower-cased. A capitalised word that opens a sentence may
+be a name or not, so it is tried as both. Windows of ``window`` template words are joined by
 hash, and so are windows of the plain words, which find word-for-word copies however many
 numbers and names they hold. Matches of one document and one benchmark item that lie at the
 same distance form one copy; it counts when it covers ``min_words`` words (or the whole item,
@@ -28,6 +29,12 @@ from kinnet.sources.tables import read_table
 UNITS = ("cm", "days", "dollars", "euros", "feet", "ft", "grams", "hours", "inches", "kg", "kilometers", "kilometres",
          "km", "lbs", "litres", "liters", "meters", "metres", "mg", "miles", "minutes", "ml", "mm", "months", "mph",
          "percent", "pounds", "seconds", "weeks", "yards", "years")
+#: Words that open sentences and are no names.
+OPENERS = ("a", "after", "all", "an", "and", "are", "as", "at", "before", "both", "but", "by", "can", "did", "do", "does",
+           "during", "each", "every", "find", "for", "from", "he", "her", "his", "how", "if", "in", "is", "it", "its",
+           "many", "my", "no", "now", "of", "on", "one", "or", "our", "she", "since", "so", "some", "that", "the",
+           "their", "then", "there", "these", "they", "this", "those", "to", "two", "we", "what", "when", "where",
+           "which", "while", "who", "why", "with", "you", "your")
 FILTER_BITS = 1 << 24
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
@@ -41,18 +48,30 @@ def _hashes_of(words: tuple[str, ...]) -> np.ndarray:
                      for w in words])
 
 
+def word_bytes(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes belong to words: letters, digits and the separators of a number (1,200 or 3.5)."""
+    inside, digit = _WORD[raw], np.append(_DIGIT[raw], np.zeros(5, bool))
+    marks = np.flatnonzero((raw == 44) | (raw == 46))
+    text = np.searchsorted(offsets, marks, "right")
+    after = [digit[marks + k] & (marks + k < offsets[text]) for k in range(1, 5)]
+    within = digit[marks - 1] & (marks > offsets[text - 1]) & after[0]
+    # A comma separates thousands, or else the numbers of a list.
+    inside[marks[within & ((raw[marks] == 46) | after[1] & after[2] & ~after[3])]] = True
+    return inside
+
+
 def template_windows(column: pa.Array, window: int, short: Iterable[int] = ()) -> Iterator[tuple[np.ndarray, ...]]:
     """Text number, position, words of the text, hash and slot values (a row each) of windows.
 
     A window with slots holds at least as many plain words. Slot values are 0 for plain words.
     Windows of the lengths in ``short`` have plain words only.
     """
-    units = _hashes_of(UNITS)
+    units, openers = _hashes_of(UNITS), _hashes_of(OPENERS)
     for first, _, raw, offsets in text_blocks(column):
         data = LOWER[raw]
         accented = np.flatnonzero((raw[1:] >= 0x80) & (raw[1:] <= 0x9E) & (raw[:-1] == 0xC3)) + 1
         data[accented] += 32
-        starts, ends, bounds = spans(_WORD[raw], offsets)
+        starts, ends, bounds = spans(word_bytes(raw, offsets), offsets)
         if not len(starts):
             continue
         words = span_hashes(data, starts, ends)
@@ -65,6 +84,7 @@ def template_windows(column: pa.Array, window: int, short: Iterable[int] = ()) -
         name = capital & ~_UPPER[raw[second]] & (ends - starts > 1)
         typed = np.where(_DIGIT[raw[starts]], 1, np.where(np.isin(words, units), 2, 0))
         inner = np.where((typed == 0) & name & ~opens, 3, typed)
+        every = np.where((typed == 0) & name & ~(opens & np.isin(words, openers)), 3, typed)
         of = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
 
         def held(flags: np.ndarray) -> np.ndarray:
@@ -73,6 +93,7 @@ def template_windows(column: pa.Array, window: int, short: Iterable[int] = ()) -
 
         plain = np.zeros_like(typed)
         readings = [(window, inner, held(inner > 0) <= window // 2),
+                    (window, every, (held(every > 0) <= window // 2) & (held(every != inner) > 0)),
                     (window, plain, held(inner > 0) > 0), *((size, plain, True) for size in short)]
         for size, slot, wanted in readings:
             hashes = window_hashes(np.where(slot > 0, slot.astype(np.uint64), words), size)

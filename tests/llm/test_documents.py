@@ -102,6 +102,15 @@ def test_benchmark_questions_word_for_word(spark):
     assert leaks(spark, items, docs) == {(1, 1): (13, 0), (2, 2): (13, 0), (3, 3): (5, 0), (4, 4): (4, 0)}
 
 
+def test_benchmark_questions_with_names_that_open_sentences_and_long_numbers(spark):
+    # Made-up questions.
+    ask = "{0} has 12 apples and buys 7 more. {0} gives 5 apples to Tom. How many apples does {0} have now?"
+    pay = "the farm sold {} crates of pears in spring and {} baskets of plums in autumn of that year"
+    items = [(1, ask.format("Maria")), (2, pay.format("1,200", "3.5"))]
+    docs = [(1, ask.format("Anna")), (2, pay.format("900", "4")), (3, "Maria has 12 apples. How many apples does Tom have?")]
+    assert leaks(spark, items, docs) == {(1, 1): (21, 1), (2, 2): (19, 2)}
+
+
 def test_quality_on_held_out_rows(spark):
     rows = [(k, " ".join(prose(k, 80)) if k % 3 else "BUY!! " * 40 + str(k)) for k in range(300)]
     docs = spark.createDataFrame([*rows, (1000, None), (1001, "")], SCHEMA)

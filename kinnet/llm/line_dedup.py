@@ -1,33 +1,35 @@
 """Removal of line passages that repeat across documents.
 
-A text is cut into chunks of lines at places that its own lines choose: after a line whose
-rolling hash with the line before it is a multiple of ``spacing``. The same passage is
-therefore cut alike wherever it stands, however much text comes before it. A line of
-``min_words`` words or more is a chunk by itself. Of equal chunks with at least
-``min_words`` words the one in the document with the smallest id stays and all others are
-removed; chunks count as equal only after their bytes have been compared.
-
-Shorter chunks always stay, so common short lines are no reason to change a text. A null or
-empty text has no chunks and stays as it is. Rows that repeat an id are treated alike.
+Every line is looked up by its hash, and so is every pair of successive lines. The same
+passage is therefore found from its first line to its last wherever it stands, however short
+its lines are. Of equal lines the one in the document with the smallest id always stays. The
+others are removed where they form a passage of at least ``min_words`` words: successive lines
+that follow each other elsewhere, too. Lines count as equal only after their bytes have been
+compared.
+
+Shorter passages stay, so common short lines are no reason to change a text, even beside a
+repeated passage. Blank lines neither end a passage nor begin one. A null or empty text has
+no lines and stays as it is. Rows that repeat an id are treated alike.
 Other columns pass through, except that ``n_chars`` follows the new text where it exists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinnet.llm.hashing import NOT_SPACE, mixed, span_hashes, spans, text_blocks
+from kinnet.llm.hashing import NOT_SPACE, span_hashes, spans, text_blocks
 from kinnet.llm.storage import written
 from kinnet.sources.tables import read_table
 
 
-def line_chunks(column: pa.Array, min_words: int, spacing: int) -> Iterator[tuple[int, int, bytes, int, int]]:
-    """(text number, chunk number, bytes, hash, words) of every chunk, line ends included."""
+def text_lines(column: pa.Array) -> Iterator[tuple[int, int, bytes, int, int]]:
+    """(text number, line number, bytes, hash, words) of every line, line ends included in the bytes."""
     for first, _, data, offsets in text_blocks(column):
         # Every line with the line break that ends it, empty lines as well.
         cut = np.zeros(len(data) + 1, bool)
@@ -35,48 +37,65 @@ def line_chunks(column: pa.Array, min_words: int, spacing: int) -> Iterator[tupl
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
-        word_starts = spans(NOT_SPACE[data], offsets)[0]
-        words = np.diff(np.searchsorted(word_starts, cuts))
+        words = np.diff(np.searchsorted(spans(NOT_SPACE[data], offsets)[0], cuts))
         # The break after the last line of a text is no part of the line.
-        lines = span_hashes(data, starts, ends - (data[ends - 1] == 10)) if len(starts) else np.zeros(0, np.uint64)
-        rolling = lines.copy()
-        rolling[1:] = mixed(lines[:-1] * np.uint64(31) + lines[1:])
-        bounds = np.searchsorted(starts, offsets)
-        opening = bounds[:-1][bounds[:-1] < len(lines)]
-        rolling[opening] = lines[opening]  # a text's first line has none before it
-        long = words >= min_words
-        closes = (rolling % np.uint64(spacing) == 0) | long
-        closes[:-1] |= long[1:]
-        for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            begin, number = a, 0
-            for line in range(a, b):
-                if closes[line] or line == b - 1:
-                    text = data[starts[begin]:ends[line]].tobytes()
-                    key = int(mixed(np.bitwise_xor.reduce(lines[begin:line + 1] * np.arange(
-                        1, 2 * (line - begin) + 2, 2, dtype=np.uint64), keepdims=True)).view(np.int64)[0])
-                    yield first + k, number, text, key, int(words[begin:line + 1].sum())
-                    begin, number = line + 1, number + 1
-
-
-def dedup_lines(docs: DataFrame, min_words: int = 20, spacing: int = 3) -> DataFrame:
+        hashes = span_hashes(data, starts, ends - (data[ends - 1] == 10)) if len(starts) else np.zeros(0, np.uint64)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        number = np.arange(len(starts)) - np.searchsorted(starts, offsets)[text]
+        whole = data.tobytes()
+        for k, n, a, b, key, count in zip(*(x.tolist() for x in (
+                first + text, number, starts, ends, hashes.view(np.int64), words))):
+            yield k, n, whole[a:b], key, count
+
+
+def without_passages(lines: list[tuple[int, bytes, int]], again: set[int], min_words: int) -> tuple[bytes, int]:
+    """The text without long repeated passages, and how many words they had.
+
+    ``lines`` has the number, bytes and words of each line. ``again`` holds twice the number of
+    every repeated line, and one more than that where it is followed by the same line as elsewhere.
+    """
+    passages: list[list[tuple[int, bytes, int]]] = [[]]
+    last = -1
+    for line in lines:
+        if line[2]:
+            if not {2 * last, 2 * last + 1, 2 * line[0]} <= again:
+                passages.append([])
+            last = line[0]
+        passages[-1].append(line)
+    kept, gone = [], 0
+    for passage in passages:
+        words = sum(line[2] for line in passage)
+        if words >= min_words and 2 * passage[0][0] in again:
+            gone += words
+            passage = passage[1 + max(k for k, line in enumerate(passage) if line[2]):]
+        kept += [line[1] for line in passage]
+    return b"".join(kept), gone
+
+
+def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` (doc_id, text, ...) without repeated passages, and ``removed_words`` for each."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(k, n, text.removesuffix(b"\n"), key) for k, n, text, key, words
-                    in line_chunks(batch.column(1), min_words, spacing) if words >= min_words]
+            rows, last = [], (-1, 0, 0)
+            for k, n, text, key, words in text_lines(batch.column(1)):
+                if words:
+                    if last[0] == k:  # what follows what is looked up like a line without text
+                        rows.append((k, 2 * last[1] + 1, b"", hash((last[2], key))))
+                    rows.append((k, 2 * n, text.removesuffix(b"\n"), key))
+                    last = k, n, key
             k, place, text, key = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(k, pa.int64())), pa.array(place, pa.int32()),
-                pa.array(key, pa.int64()), pa.array(text, pa.binary())], ["doc_id", "place", "key", "chunk"])
+                pa.array(key, pa.int64()), pa.array(text, pa.binary())], ["doc_id", "place", "key", "line"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    chunks = docs.select("doc_id", "text").mapInArrow(found, f"doc_id {kind}, place int, key long, chunk binary")
+    lines = docs.select("doc_id", "text").mapInArrow(found, f"doc_id {kind}, place int, key long, line binary")
     place = F.struct("doc_id", "place")
     repeated = written(
-        chunks.groupBy("key").agg(F.count("*").alias("n"), F.min("chunk").alias("least"), F.max("chunk").alias("most"),
+        lines.groupBy("key").agg(F.count("*").alias("n"), F.min("line").alias("least"), F.max("line").alias("most"),
                                   F.min(place).alias("stays"))
-        .where("n > 1 and least = most").select("key", "stays"), "repeated-passages")
-    again = (chunks.select("doc_id", "place", "key").join(repeated, "key").where(place != F.col("stays"))
+        .where("n > 1 and least = most").select("key", "stays"), "repeated-lines")
+    again = (lines.select("doc_id", "place", "key").join(repeated, "key").where(place != F.col("stays"))
              .groupBy("doc_id").agg(F.collect_set("place").alias("_again")))
     plain = docs.drop("_again", "removed_words")
     joined = plain.join(again, "doc_id", "left").select(*plain.columns, "_again")
@@ -88,16 +107,11 @@ def dedup_lines(docs: DataFrame, min_words: int = 20, spacing: int = 3) -> DataF
             again, texts = batch.column(names.index("_again")), batch.column(names.index("text"))
             changed = np.flatnonzero(again.is_valid().to_numpy(zero_copy_only=False))
             text, gone = texts.to_pylist(), np.zeros(len(batch), np.int32)
-            kept: dict[int, list[bytes]] = {k: [] for k in changed.tolist()}
-            drop = {k: set(again[k].as_py()) for k in kept}
-            for at, number, chunk, _, words in line_chunks(texts.take(pa.array(changed)), min_words, spacing):
+            for at, own in groupby(text_lines(texts.take(pa.array(changed))), lambda line: line[0]):
                 k = int(changed[at])
-                if number in drop[k]:
-                    gone[k] += words
-                else:
-                    kept[k].append(chunk)
-            for k, parts in kept.items():
-                text[k] = b"".join(parts).decode()
+                rest, gone[k] = without_passages([(n, line, words) for _, n, line, _, words in own],
+                                                 set(again[k].as_py()), min_words)
+                text[k] = rest.decode()
             columns = {n: c for n, c in zip(names, batch.columns) if n != "_again"}
             columns["text"] = pa.array(text, pa.string())
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(gone)], [*columns, "removed_words"])

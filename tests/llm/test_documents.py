@@ -88,6 +88,22 @@ def test_benchmark_questions_with_other_values(spark):
     assert got == {(1, 1): 0, (2, 1): 4}
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    # Made-up words: passages of 9 lines of 6 words, each in two documents between short lines of their own.
+    lines = lambda seed, n: [" ".join(prose(seed * 1000 + k, 6)) for k in range(n)]
+    rows = []
+    for k in range(1, 41):
+        passage = lines(k, 9)
+        rows += [(k, "\n".join([*lines(100 + k, 5), *passage, "read more", *lines(200 + k, 5)])),
+                 (100 + k, "\n".join([*lines(300 + k, 5), "read more", *lines(400 + k, 5), *passage, *lines(500 + k, 5)]))]
+    got = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[k].text == text for k, text in rows[::2])
+    assert all("read more" in got[k].text and set(lines(300 + k, 5)) <= set(got[k].text.split("\n"))
+               for k in range(101, 141))
+    removed = [got[k].removed_words for k in range(101, 141)]
+    assert removed == [54] * 40
+
+
 def leaks(spark, items, docs):
     return {(r.doc_id, r.item_id): (r.words, r.changed) for r in find_leaks(
         spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id int, text string")).collect()}

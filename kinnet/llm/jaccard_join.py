@@ -14,6 +14,9 @@ links to it forms a part, and only pairs between different parts remain to be tr
 Candidates are cut down with parity sketches, then with small bit maps; neither ever rejects a
 true link. The rest is decided on the full sets. Texts themselves are never shuffled.
 
+The result is groups, not links: as pairs inside a part are never compared, neither the links
+nor their number for each text are known.
+
 Words are separated by ASCII white space and A-Z is lower-cased. A text with fewer than five
 words is one shingle; null or empty texts have none and link with nothing. Rows that repeat
 an id are treated alike. Extra columns are ignored.
@@ -212,7 +215,8 @@ def _linked(docs: DataFrame, members: DataFrame, pairs: DataFrame, percent: int)
 def similar_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id) of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest id that links lead to, the document's own included.
+    ``component_id`` is the smallest id that links lead to, the document's own included. Links
+    themselves are not returned.
     """
     profile = written(_members(docs), "members")
     own = profile.where("n is not null").select("doc_id", "n", "member")

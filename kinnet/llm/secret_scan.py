@@ -2,9 +2,10 @@
 
 The patterns find assignments to names like ``password``, access key ids and long hex
 strings. Besides, every long run of letters and digits is held against the alphabet its
-characters suggest (hex, base 32, base 36 or base 64): are its symbols spread evenly
-(chi-squared), do low and high symbols alternate by chance (runs), are neighbours
-uncorrelated (serial correlation)? Runs that fail are ordinary text. Which p-value counts
+characters suggest (digits, letters, hex, base 32, base 36 or base 64): are its symbols spread
+evenly (chi-squared), do low and high symbols alternate by chance (runs), are neighbours
+uncorrelated (serial correlation)? Strings without digits may be long words, so for them it
+counts as well how many letters are those that words have most. Runs that fail are ordinary text. Which p-value counts
 as failing is set for each alphabet and length class by the Benjamini-Hochberg procedure
 over the whole corpus, so that the share of real secrets lost stays near ``loss`` however
 many strings of a length there are.
@@ -24,10 +25,15 @@ ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: A run of symbols that may be an encoded secret.
-ENCODED = r"[A-Za-z0-9+/_-]{20,}"
+ENCODED = r"[A-Za-z0-9+/_-]{16,}"
+#: Most letters of ordinary words in European languages are among these.
+COMMON = "ETAOINSRHLetaoinsrhl"
 #: Name, pattern of the whole string, and symbols in order of value.
 ALPHABETS = (
+    ("digits", "^[0-9]+$", "0123456789"),
     ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789ABCDEF"),
+    ("letters", "^([A-Z]?[a-z]+|[A-Z]+)$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("mixed", "^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "^([0-9a-z]+|[0-9A-Z]+)$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
@@ -69,10 +75,11 @@ def alphabet_of(token: Column) -> Column:
 def randomness(token: Column) -> Column:
     """p-value of the token as a random string over its alphabet; small means ordinary text.
 
-    The smallest of the three tests' p-values, times three for having tried three.
+    The smallest of the tests' p-values, times their number for having tried so many.
     """
     kind = alphabet_of(token)
-    plain = F.when(kind == "base64", F.translate(token, "-_", "+/")).otherwise(F.upper(token))
+    plain = (F.when(kind == "base64", F.translate(token, "-_", "+/")).when(kind == "mixed", token)
+             .otherwise(F.upper(token)))
     symbols = F.lit(ALPHABETS[-1][2])
     for name, _, letters in ALPHABETS[:-1]:
         symbols = F.when(kind == name, letters).otherwise(symbols)
@@ -95,7 +102,11 @@ def randomness(token: Column) -> Column:
         power = F.greatest(total(values, lambda v: v * v), F.lit(1e-6))
         serial = total(pairs(values), lambda p: p["a"] * p["b"]) / power
         p_serial = 2 * _tail(F.abs(serial) * F.sqrt(n))
-        return F.least(F.lit(1.0), 3 * F.least(p_even, p_runs, p_serial))
+        common = lambda s: (F.length(s) - F.length(F.translate(s, COMMON, ""))).cast("double")
+        share = F.greatest(common(x["symbols"]) / k, F.lit(1e-6))
+        p_common = _tail((common(x["plain"]) - n * share) / F.sqrt(n * share * (1 - share)))
+        least = F.least(p_even, p_runs, p_serial)
+        return F.least(F.lit(1.0), F.when(x["plain"].rlike("[0-9]"), 3 * least).otherwise(4 * F.least(least, p_common)))
 
     # A one-element array names the intermediate values inside an expression.
     one = F.array(F.struct(F.filter(F.split(plain, ""), lambda c: c != "").alias("chars"),
@@ -103,11 +114,6 @@ def randomness(token: Column) -> Column:
     return F.get(F.transform(one, tests), F.lit(0))
 
 
-def _candidates(text: Column) -> Column:
-    """Long runs with a digit and a letter; plain words and plain numbers are no secrets."""
-    return F.filter(find_spans(text, ENCODED), lambda s: s["text"].rlike("[0-9]") & s["text"].rlike("[A-Za-z]"))
-
-
 def _class_of(token: Column) -> Column:
     return F.concat_ws(":", alphabet_of(token), F.floor(2 * F.log2(F.length(token).cast("double"))).cast("string"))
 
@@ -117,7 +123,7 @@ def ordinary_limits(texts: DataFrame, loss: float = 0.05) -> dict[str, float]:
 
     ``texts`` has a column ``text``. p-values are counted in steps of a quarter power of two.
     """
-    tokens = texts.select(F.explode(_candidates(F.col("text"))["text"]).alias("token"))
+    tokens = texts.select(F.explode(find_spans(F.col("text"), ENCODED)["text"]).alias("token"))
     step = F.floor(-4 * F.log2(randomness(F.col("token")))).cast("int")
     counts = tokens.groupBy(_class_of(F.col("token")).alias("class"), step.alias("step")).count().collect()
     limits: dict[str, float] = {}
@@ -145,7 +151,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", loss: float = 0.05) ->
         "hex": find_spans(text, HEX),
     }
     if table is not None:
-        found["random"] = F.filter(_candidates(text), lambda s: randomness(s["text"]) > F.coalesce(
+        found["random"] = F.filter(find_spans(text, ENCODED), lambda s: randomness(s["text"]) > F.coalesce(
             F.element_at(table, _class_of(s["text"])), F.lit(0.0)))
 
     def named(order: int, kind: str) -> Column:

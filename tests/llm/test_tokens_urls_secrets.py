@@ -98,3 +98,19 @@ def test_secrets(spark):
         assert plain[k] == sorted(spans, key=lambda s: s[1]), text
     assert ("random", 4, 4 + len(random_key)) in got[3] and len(got[3]) == 1
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_secrets_of_letters_or_digits_only_and_short_ones(spark):
+    # The credentials are made up for this test.
+    pick = random.Random(3)
+    kinds = [("abcdefghijklmnopqrstuvwxyz", 32), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16), ("0123456789", 32),
+             ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 32)]
+    keys = ["".join(pick.choices(symbols, k=n)) for symbols, n in kinds for _ in range(30)]
+    words = ["responsibilities", "characterization", "internationalization", "interdisciplinary", "straightforwardness",
+             "Verantwortlichkeiten", "telecommunications", "misinterpretation", "state-of-the-art-solutions", "0" * 24, "-" * 40]
+    texts = [f"see {key} there" for key in keys] + [f"see {word} there" for word in words]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets if s.kind == "random"] for r in scan_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert all(not found[k] for k in range(len(keys), len(texts)))
+    for first in range(0, len(keys), 30):
+        assert sum(found[k] == [("random", 4, 4 + len(keys[k]))] for k in range(first, first + 30)) >= 26

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinnet.llm.hashing import span_hashes, text_blocks
-from kinnet.llm.segments import take_runs
+from kinnet.llm.hashing import text_blocks
+from kinnet.llm.segments import distinct_runs, text_chars
 from kinnet.sources.tables import read_table
 
 MARK = ord("▁")
@@ -113,8 +113,7 @@ class MergeRanks:
 
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens of each text; text ``k`` is the UTF-8 ``data[offsets[k]:offsets[k + 1]]``."""
-        chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+        chars, at = text_chars(data, offsets)
         # A mark stands for every space and before every text that is not empty.
         some = np.flatnonzero(np.diff(at))
         chars = np.insert(np.where(chars == 32, np.uint32(MARK), chars), at[some], MARK)
@@ -125,26 +124,13 @@ class MergeRanks:
         first = at[some] + np.arange(len(some))
         cut[first] = True
         cuts = np.flatnonzero(cut)
-        code, bounds, symbols = distinct_runs(chars, cuts)
+        code, _, bounds, symbols = distinct_runs(chars, cuts)
         total = np.concatenate([[0], np.cumsum(self.surviving(symbols, bounds)[code])])
         counts = np.zeros(len(offsets) - 1, np.int64)
         counts[some] = np.diff(total[np.searchsorted(cuts, np.append(first, len(chars)))])
         return counts
 
 
-def distinct_runs(chars: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs between successive cuts as numbers of distinct ones, and those as bounds and characters."""
-    starts, size = cuts[:-1], np.diff(cuts)
-    _, first, code = np.unique(span_hashes(chars, starts, cuts[1:]), return_index=True, return_inverse=True)
-    # Runs of one hash must be equal; in the rare other case every run stands for itself.
-    like = first[code]
-    same = np.array_equal(size, size[like]) and np.array_equal(take_runs(chars, cuts, like)[0], chars)
-    if not same:
-        first = code = np.arange(len(starts))
-    symbols, bounds = take_runs(chars, cuts, first)
-    return code, bounds, symbols
-
-
 @lru_cache(maxsize=1)
 def ranks_of(model_file: str) -> MergeRanks:
     """The tables of a model file; a worker process builds them once, not for every task."""

@@ -45,7 +45,6 @@ def find_spans(text: Column, pattern: str) -> Column:
     """(start, end, text) of the leftmost non-overlapping matches, in order."""
     between = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out"))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + pair["gap"]
@@ -55,7 +54,17 @@ def find_spans(text: Column, pattern: str) -> Column:
 
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found,
                        lambda gap, s: F.struct(gap.alias("gap"), s.alias("text")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add)["out"]).otherwise(F.array().cast(_SPANS))
+
+    def add_some(done: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("out")), add)
+        return F.struct(own["at"].alias("at"), F.concat(done["out"], F.array(own["out"])).alias("out"))
+
+    # Appending copies a list, so finds are gathered in short lists first.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("out"))
+    lists = lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(100)), lambda k: F.slice(all_, k, F.lit(100)))
+    # A one-element array names the pairs, which would be made again for every short list otherwise.
+    spans = F.transform(F.array(pairs), lambda all_: F.flatten(F.aggregate(lists(all_), start, add_some)["out"]))
+    return F.when(text.rlike(pattern), F.get(spans, F.lit(0))).otherwise(F.array().cast(_SPANS))
 
 
 def _tail(z: Column) -> Column:

@@ -114,3 +114,10 @@ def test_secrets_of_letters_or_digits_only_and_short_ones(spark):
     assert all(not found[k] for k in range(len(keys), len(texts)))
     for first in range(0, len(keys), 30):
         assert sum(found[k] == [("random", 4, 4 + len(keys[k]))] for k in range(first, first + 30)) >= 26
+
+
+def test_places_of_many_finds_in_one_text(spark):
+    # The credentials are made up for this test.
+    text = "é token=abcdefgh " * 2500
+    found = scan_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().secrets
+    assert [(s.start, s.end) for s in found] == [(m.start(), m.end()) for m in re.finditer("token=abcdefgh", text)]

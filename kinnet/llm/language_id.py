@@ -27,10 +27,15 @@ from kinnet.llm.quality import held_out
 from kinnet.llm.segments import distinct_segments, text_lists
 from kinnet.sources.tables import read_table
 
-words_of = re.compile(r"[^\W\d_]+").findall
+_runs_of = re.compile(r"[^\W\d_]+").findall
 SLOTS = 1 << 18
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of word characters that hold a letter; signs like ½ or ② are no letters."""
+    return [w for w in _runs_of(text) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of all words, and the word that each belongs to."""
     chars = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)

@@ -53,6 +53,7 @@ def text_statistics(column: pa.Array) -> np.ndarray:
         some = np.maximum(words, 1)
         again = np.zeros(len(hashes), bool)
         again[1:] = hashes[1:] == hashes[:-1]
+        again[bounds[:-1][words > 0]] = False  # a text's first word follows none
         line_starts, line_ends, line_bounds = spans(data != 10, offsets)
         mean = per_text(length, bounds) / some
         rows.append(np.column_stack([

@@ -4,15 +4,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinnet.llm.decontaminate import find_leaks
 from kinnet.llm.exact_dedup import mark_duplicates
 from kinnet.llm.jaccard_join import parities, similar_texts
-from kinnet.llm.language_id import fit_field, fit_languages, label_languages
+from kinnet.llm.language_id import fit_field, fit_languages, label_languages, words_of
 from kinnet.llm.line_dedup import dedup_lines
-from kinnet.llm.quality import fit_quality, score_quality
+from kinnet.llm.quality import fit_quality, score_quality, text_statistics
 
 SCHEMA = "doc_id long, text string"
 
@@ -209,3 +210,13 @@ def test_short_texts_and_their_versions_are_all_linked(spark):
         group += own
     found = similar_texts(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_signs_are_no_letters():
+    assert words_of("½ ² ① Ⅷ 12 _") == [] and words_of("ein ½ Haus") == ["ein", "Haus"]
+
+
+def test_statistics_of_a_text_depend_on_it_alone():
+    texts = ["one two", "two three three", "three", "", "three"]
+    together = text_statistics(pa.array(texts))
+    assert (together == np.concatenate([text_statistics(pa.array([t])) for t in texts])).all()

@@ -1,11 +1,9 @@
-"""Approximate operators: distinct reviewers, heavy terms, nearest topic neighbours.
+"""Approximate operators: distinct reviewers and heavy terms.
 
 Each trades exactness for bounded memory per task and a small shuffle:
 
 * distinct counts use HyperLogLog++ sketches merged map-side;
-* heavy terms use Misra-Gries summaries, one per partition, merged once;
-* nearest neighbours are searched inside blocks of a few random projected
-  grids, so no product is ever compared with every other.
+* heavy terms use Misra-Gries summaries, one per partition, merged once.
 """
 
 from __future__ import annotations
@@ -13,11 +11,10 @@ from __future__ import annotations
 import math
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kinnet.functions.text import stem_token, tokens
 
@@ -107,116 +104,3 @@ def heavy_terms(fragments: DataFrame, stop_words: list[str], work_dir: str, phi:
     result = result.where((F.col("approx_count") > 0)
                           & (F.col("approx_count") >= F.lit((phi - eps) * n_total)))
     return result.select("term", F.col("approx_count").cast("long").alias("approx_count"))
-
-
-# --- nearest neighbours -------------------------------------------------------
-
-_NEIGHBOR_SCHEMA = StructType([
-    StructField("asin", StringType()),
-    StructField("neighbor", StringType()),
-    StructField("distance", DoubleType()),
-])
-
-
-def _cells_knn(k: int, dims: int):
-    """Per partition of rows sorted by cell: exact k-NN inside each cell."""
-    knn = _block_knn(k, dims)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = []
-        current = None
-        for pdf in batches:
-            for cell, part in pdf.groupby("cell", sort=False):
-                if current is not None and cell != current:
-                    yield from _chunks(knn(pd.concat(pending, ignore_index=True)))
-                    pending = []
-                current = cell
-                pending.append(part[["asin", "vec"]])
-        if pending:
-            yield from _chunks(knn(pd.concat(pending, ignore_index=True)))
-    return run
-
-
-def _block_knn(k: int, dims: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["asin"].to_numpy()
-        X = np.array(pdf["vec"].tolist(), dtype=np.float64).reshape(len(pdf), dims)
-        m = len(ids)
-        out_a, out_n, out_d = [], [], []
-        if m < 2:
-            return pd.DataFrame({"asin": out_a, "neighbor": out_n, "distance": out_d})
-        take = min(k, m - 1)
-        for start in range(0, m, 512):
-            chunk = X[start:start + 512]
-            d2 = ((chunk[:, None, :] - X[None, :, :]) ** 2).sum(axis=2)
-            for r in range(len(chunk)):
-                i = start + r
-                d2[r, i] = np.inf
-                cand = np.argpartition(d2[r], take - 1)[:take] if take < m - 1 else \
-                    np.flatnonzero(np.isfinite(d2[r]))
-                # widen to every point tied with the k-th distance, then order
-                # by (distance, id) so ties resolve by id
-                kth = d2[r, cand].max()
-                cand = np.flatnonzero(d2[r] <= kth)
-                order = sorted(cand, key=lambda j: (d2[r, j], ids[j]))[:take]
-                for j in order:
-                    diff = X[i] - X[j]
-                    dist = 0.0
-                    for v in diff:
-                        dist += float(v) * float(v)
-                    out_a.append(ids[i])
-                    out_n.append(ids[j])
-                    out_d.append(math.sqrt(dist))
-        return pd.DataFrame({"asin": out_a, "neighbor": out_n, "distance": out_d})
-    return run
-
-
-def approx_neighbors(vectors: DataFrame, k: int = 10, tables: int = 6, block_size: int = 1024,
-                     proj_dims: int = 2, seed: int = 42) -> DataFrame:
-    """Approximate k nearest neighbours (Euclidean) of every row of (asin, vec).
-
-    For each of ``tables`` random rotations, the vectors are projected to
-    ``proj_dims`` dimensions and cut into a grid with a random shift, sized so
-    a cell holds about ``block_size`` products. Exact neighbours are computed
-    inside each cell with numpy (``applyInPandas``); results of all tables are
-    merged and the k best per product kept. Each product is compared only with
-    the members of its cells, never with the whole catalog.
-    """
-    dims = len(vectors.select("vec").first()[0])
-    n = vectors.count()
-    rng = np.random.default_rng(seed)
-    proj = [rng.normal(size=(proj_dims, dims)) for _ in range(tables)]
-    shift = [rng.uniform(size=proj_dims) for _ in range(tables)]
-    cols = []
-    for t in range(tables):
-        for j in range(proj_dims):
-            expr = None
-            for i in range(dims):
-                term = F.lit(float(proj[t][j, i])) * F.col("vec")[i]
-                expr = term if expr is None else expr + term
-            cols.append(expr.alias(f"p{t}_{j}"))
-    projected = vectors.select("asin", "vec", *cols)
-    stats = projected.agg(*[F.stddev_pop(f"p{t}_{j}").alias(f"s{t}_{j}")
-                            for t in range(tables) for j in range(proj_dims)]).first()
-    cells_per_dim = max(1.0, (n / float(block_size)) ** (1.0 / proj_dims))
-    cell_cols = []
-    for t in range(tables):
-        parts = [F.lit(t)]
-        for j in range(proj_dims):
-            spread = (stats[f"s{t}_{j}"] or 0.0) * 4.0
-            width = spread / cells_per_dim if spread > 0 and cells_per_dim > 1 else None
-            if width is None:
-                parts.append(F.lit(0).cast("long"))
-            else:
-                parts.append(F.floor(F.col(f"p{t}_{j}") / F.lit(width) + F.lit(float(shift[t][j]))))
-        cell_cols.append(F.concat_ws(":", *[p.cast("string") for p in parts]))
-    cells = projected.select("asin", "vec", F.explode(F.array(*cell_cols)).alias("cell"))
-    # Rows of a cell are brought together by hash partitioning and sorting on
-    # the cell, then each partition is scanned cell by cell.
-    n_parts = max(1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ordered = cells.repartition(n_parts, "cell").sortWithinPartitions("cell")
-    found = ordered.mapInPandas(_cells_knn(k, dims), _NEIGHBOR_SCHEMA)
-    best = found.groupBy("asin", "neighbor").agg(F.min("distance").alias("distance"))
-    w = Window.partitionBy("asin").orderBy(F.asc("distance"), F.asc("neighbor"))
-    return (best.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-            .select("asin", "neighbor", "distance"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinnet.functions.hashing import standin_topics
 from kinnet.operators import sketches as sk
+from kinnet.operators.neighbors import nearest_neighbors
 from kinnet.operators.text import stop_list
 from kinnet.plans.text_jobs import fragments, stop_words
 from kinnet.session import run_dir
@@ -30,5 +31,5 @@ def approx_heavy_terms_job(spark: SparkSession, base_dir: str, phi: float = 0.00
 def approx_topic_neighbors_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Each catalog product's approximate nearest products by stand-in topic mixture."""
     ids = read_table(spark, base_dir, CATALOG, "asin").distinct()
-    vectors = ids.select("asin", standin_topics(F.col("asin")).alias("vec"))
-    return sk.approx_neighbors(vectors, k=k)
+    vectors = ids.select(F.col("asin").alias("id"), standin_topics(F.col("asin")).alias("vec"))
+    return nearest_neighbors(vectors, k).withColumnRenamed("id", "asin")

@@ -180,6 +180,25 @@ def related_pairs(valid: DataFrame, threshold: float = 0.2) -> DataFrame:
         "src", "dst", F.col("value").alias("weight"))
 
 
+def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The edges that differ between two graphs (src, dst, weight, type, directed).
+
+    An edge in both has changed when its directed features have. Applying the rows to the old edges gives the new ones.
+    """
+    a, b = (e.select("src", "dst", F.struct("weight", "type", "directed").alias(name)) for e, name in ((old, "a"), (new, "b")))
+    change = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed").when(
+        F.col("a.directed") != F.col("b.directed"), "changed")
+    return a.join(b, ["src", "dst"], "full").withColumn("change", change).where("change is not null").select(
+        "src", "dst", "change", F.col("a.weight").alias("old_weight"), F.col("b.weight").alias("new_weight"),
+        F.col("a.type").alias("old_type"), F.col("b.type").alias("new_type"))
+
+
+def partial_scores(valid: DataFrame) -> DataFrame:
+    """(src, dst, weight, type) of scored pairs, with null for a side that has no valid line."""
+    best = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("value")))
+    return valid.groupBy("src", "dst").agg(best("relation").alias("weight"), best("type").cast("int").alias("type"))
+
+
 def edge_counts(parsed: DataFrame) -> DataFrame:
     """Lines and valid lines per kind; both kinds always appear."""
     agg = parsed.agg(

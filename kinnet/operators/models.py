@@ -16,10 +16,9 @@ inside whole-stage code generation and needs no Python.
 from __future__ import annotations
 
 import math
-import time
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +48,6 @@ class PairModel:
     name: str
     features: list[str]
     coefficients: list[float]
-    spark_model: LogisticRegressionModel | None = None
 
     def margin(self, features: Column | str) -> Column:
         """w . x as column arithmetic over an array<double> column."""
@@ -112,19 +110,20 @@ def fit_pair_model(rows: DataFrame, name: str, names: list[str], features: str =
     coefs = [float(c) for c in model.coefficients.toArray()]
     if not all(math.isfinite(c) for c in coefs):
         raise ModelInputError(f"{name}: fit gave non-finite coefficients")
-    return PairModel(name, names, coefs, model)
+    return PairModel(name, names, coefs)
 
 
 def save_model(model: PairModel, path: str) -> None:
-    """Store a model (Spark ML format) as the newest one under ``path``; earlier ones stay."""
-    model.spark_model.write().save(f"{path}/{time.time_ns():020d}")
+    """Store a model's coefficients as a table at ``path``, in place of an earlier one."""
+    rows = [(k, feature, value) for k, (_, feature, value) in enumerate(model.coefficient_rows())]
+    table = SparkSession.active().createDataFrame(rows, "position int, feature string, coefficient double")
+    table.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_model(path: str, name: str, names: list[str]) -> PairModel:
-    """The newest model under ``path``."""
-    saved = SparkSession.active().read.text(f"{path}/*/metadata").select(F.input_file_name().alias("file"))
-    m = LogisticRegressionModel.load(saved.agg(F.max("file")).first()[0].rsplit("/metadata/", 1)[0])
-    return PairModel(name, names, [float(c) for c in m.coefficients.toArray()], m)
+def load_model(spark: SparkSession, path: str, name: str) -> PairModel:
+    """The model stored at ``path``, read through ``spark``."""
+    rows = spark.read.parquet(path).orderBy("position").collect()
+    return PairModel(name, [r.feature for r in rows], [r.coefficient for r in rows])
 
 
 def relation_weight(p_undirected: Column, p_directed: Column) -> Column:

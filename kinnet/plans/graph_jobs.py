@@ -54,6 +54,47 @@ def build_product_graph_job(spark: SparkSession, base_dir: str, out_dir: str | N
     return e
 
 
+def add_scores(spark: SparkSession, lines: DataFrame, folder: str, run: int) -> None:
+    """Add a scoring run to the graph stored in ``folder``, or start one.
+
+    The best scores of every run are kept beside the graph, as a pair's weight and type may come in different runs.
+    Stored vertices keep their ids. Adding a run again changes nothing.
+    """
+    storage.write_table(g.partial_scores(valid_scored_lines(lines)), f"{folder}/scores/run={run}")
+    own = storage.read_table(spark, f"{folder}/scores/run={run}").select("src", "dst")
+    found = (storage.read_table(spark, f"{folder}/scores").join(own, ["src", "dst"], "left_semi")
+             .groupBy("src", "dst").agg(F.max("weight").alias("new_weight"), F.max("type").alias("new_type"))
+             .where("new_weight is not null and new_type is not null"))
+    storage.write_table(found, f"{folder}/changes/run={run}")
+    found = storage.read_table(spark, f"{folder}/changes/run={run}")
+    if run == 1:
+        e = found.select("src", "dst", F.col("new_weight").alias("weight"), F.col("new_type").alias("type"))
+        storage.write_graph(e, g.graph_vertices(e), f"{folder}/graph")
+    else:
+        _, vertices = storage.read_graph(spark, f"{folder}/graph")
+        storage.add_vertices(vertices, found).write.mode("append").parquet(f"{folder}/graph/vertices")
+        storage.update_edges(found, f"{folder}/graph")
+
+
+def add_scores_to_graph_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The graph after a second scoring run was added to that of the first, with vertex ids before and after.
+
+    Blocks of ten lines belong to the two runs in turn.
+    """
+    out_dir = out_dir or run_dir(spark, "growing-graph")
+    lines, second = _lines(spark, base_dir), F.floor(F.col("line_id") / 10) % 2 == 1
+    add_scores(spark, lines.where(~second), out_dir, 1)
+    # Kept as they were, since adding to the graph writes to the vertex table.
+    storage.write_table(storage.read_graph(spark, f"{out_dir}/graph")[1], f"{out_dir}/first_vertices")
+    add_scores(spark, lines.where(second), out_dir, 2)
+    e, vertices = storage.read_graph(spark, f"{out_dir}/graph")
+    for table, prefix in ((vertices, ""), (storage.read_table(spark, f"{out_dir}/first_vertices"), "old_")):
+        for end in ("src", "dst"):
+            ids = table.select(F.col("product_id").alias(end), F.col("vertex_id").alias(f"{prefix}{end}_id"))
+            e = e.join(ids, end, "left")
+    return e.select("src", "dst", "weight", "type", "src_id", "dst_id", "old_src_id", "old_dst_id")
+
+
 def edge_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and valid lines per kind."""
     return g.edge_counts(parse_scored_lines(_lines(spark, base_dir)))

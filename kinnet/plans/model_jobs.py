@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kinnet.operators import examples as ex
 from kinnet.operators.models import (
-    MODEL_NAMES, THRESHOLD, ModelInputError, PairModel, feature_names, load_model, save_model,
+    MODEL_NAMES, THRESHOLD, ModelInputError, PairModel, load_model, save_model,
 )
+from kinnet.plans.text_jobs import term_vocabulary_job
 from kinnet.session import run_dir, shared_dir
 from kinnet.sources import storage
 from kinnet.sources.tables import PAIR_EXAMPLES, read_table
@@ -97,6 +98,21 @@ def fit_all_models_job(spark: SparkSession, base_dir: str, model_dir: str | None
     return spark.createDataFrame(rows, "model string, feature string, coefficient double")
 
 
+def load_models(spark: SparkSession, model_dir: str, names=MODEL_NAMES) -> dict[str, PairModel]:
+    """The models that an earlier run stored in ``model_dir``."""
+    return {name: load_model(spark, f"{model_dir}/{name}", name) for name in names}
+
+
+def saved_models(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> dict[str, PairModel]:
+    """All four models as stored in ``model_dir``; without one they are fitted, stored and read back first."""
+    if model_dir is None:
+        model_dir = f"{run_dir(spark, 'models')}/models"
+        _, failures = fit_all_models(spark, examples(spark, base_dir), model_dir)
+        if failures:
+            raise ModelInputError("; ".join(f"{k}: {v}" for k, v in failures.items()))
+    return load_models(spark, model_dir)
+
+
 def _models(spark, base_dir, names=MODEL_NAMES) -> dict[str, PairModel]:
     out = ex.fit_many(examples(spark, base_dir), list(names), N_TOPICS)
     for m in out.values():
@@ -211,15 +227,17 @@ def relation_type_graph_from_examples_job(spark: SparkSession, base_dir: str,
 
 
 def save_and_reload_models_job(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Relation weights computed with models saved and loaded back in a new session."""
+    """Relation weights computed with models saved and loaded back in a new session.
+
+    The vocabulary of product terms, which topic features come from, is kept beside the models.
+    """
     model_dir = model_dir or default_model_dir(spark)
     exdf = examples(spark, base_dir)
     models, failures = fit_all_models(spark, exdf, model_dir)
     if failures:
         raise ModelInputError("; ".join(f"{k}: {v}" for k, v in failures.items()))
+    storage.write_table(term_vocabulary_job(spark, base_dir), f"{model_dir}/vocabulary")
     fresh = spark.newSession()
-    reloaded = {name: load_model(f"{model_dir}/{name}", name,
-                                 feature_names(name.split("_")[1], N_TOPICS))
-                for name in MODEL_NAMES}
+    reloaded = load_models(fresh, model_dir)
     aligned = ex.align_pair_features(examples(fresh, base_dir), task="relation")
     return ex.relation_weights(aligned, reloaded)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kinnet.operators import graph as g
 from kinnet.plans import graph_jobs as gj
+from kinnet.sources import storage
 from kinnet.sources.scored import valid_scored_lines
-from kinnet.sources.storage import lookup_edges
 
 ID = r"u?'([^'\"]+)'"
 REL = re.compile(rf"\(({ID}), ({ID}), ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)\)")
@@ -63,7 +63,7 @@ def test_search_of_a_stored_graph_reads_one_bucket(spark, base, scratch):
     product = gj.busiest_source(gj.edges(spark, base))
     found = gj.search_related_products_job(spark, base, product, graph_dir=f"{scratch}/graph")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
-    read = lookup_edges(spark, f"{scratch}/graph", product)
+    read = storage.lookup_edges(spark, f"{scratch}/graph", product)
     assert len({r.f.rsplit("/", 1)[0] for r in read.select(F.input_file_name().alias("f")).collect()}) == 1
     assert "PartitionFilters: [isnotnull(src_bucket" in read._jdf.queryExecution().toString()
 
@@ -147,3 +147,20 @@ def test_large_weights_are_described(spark):
     rows = [("a", "b", 1e35, 1), ("a", "c", 0.25, 1)]
     said = [r.message for r in describe_related(spark.createDataFrame(rows, "src string, dst string, weight double, type int")).collect()]
     assert "by 1" + "0" * 35 + ".0000 and" in said[0] and "by 0.2500 and" in said[1]
+
+
+def test_stored_graph_is_updated_by_bucket(spark, scratch):
+    rows = [(f"s{k}", f"d{k % 5}", k / 100, k % 2) for k in range(90)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight double, type int")
+    storage.write_graph(edges, g.graph_vertices(edges), f"{scratch}/g", 7)
+    for product in ("s3", "s88", "none"):
+        assert [tuple(r) for r in storage.lookup_edges(spark, f"{scratch}/g", product).collect()] == [
+            r for r in rows if r[0] == product]
+    bucket = {r.src for r in edges.where(storage.src_bucket(edges.src, 7) == 2).collect()}
+    changes = [(s, d, None, None) for s, d, _, _ in rows if s in bucket] + [("s1", "d1", 0.5, 1), ("new", "d1", 0.7, 0)]
+    changes = [c for c in dict((c[:2], c) for c in changes).values()]
+    for _ in range(2):  # a second time changes nothing
+        storage.update_edges(spark.createDataFrame(changes, "src string, dst string, new_weight double, new_type int"), f"{scratch}/g")
+        want = {r[:2]: r for r in rows} | {c[:2]: c for c in changes}
+        found, _ = storage.read_graph(spark, f"{scratch}/g")
+        assert sorted(tuple(r) for r in found.collect()) == sorted(r for r in want.values() if r[2] is not None)

@@ -100,11 +100,11 @@ def test_pair_likelihood_zero_on_null(spark):
     assert got == {("a", "b"): 0.5 ** 9, ("a", ""): 0.0}
 
 
-def test_newest_saved_model_is_loaded(spark, scratch):
+def test_a_saved_model_replaces_the_one_before(spark, scratch):
     from kinnet.operators.models import fit_pair_model, load_model, save_model
 
     for sign in (1.0, -1.0):
         rows = [([sign * x, 1.0], float(x > 0)) for x in (-2.0, -1.0, 1.0, 2.0)] * 5
         model = fit_pair_model(spark.createDataFrame(rows, "features array<double>, label double"), "m", ["x", "one"])
         save_model(model, f"{scratch}/m")
-    assert load_model(f"{scratch}/m", "m", ["x", "one"]).coefficients == model.coefficients
+    assert load_model(spark.newSession(), f"{scratch}/m", "m") == model

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 N_TOPICS = 9
 REG_PARAM = 0.01
 MAX_ITER = 500
-TOL = 1e-10
+TOL = 1e-8
 THRESHOLD = 0.2
 
 MODEL_NAMES = ("relation_undirected", "relation_directed", "type_undirected", "type_directed")

@@ -110,5 +110,5 @@ def upsert_product_catalog_job(spark: SparkSession, base_dir: str,
                                table: str | None = None) -> DataFrame:
     """Merge every crawl into a (new, empty) catalog table and return the table."""
     table = table or f"{run_dir(spark, 'catalog')}/catalog"
-    merge_catalog(spark, _meta(spark, base_dir), table)
+    merge_catalog(_meta(spark, base_dir), table)
     return read_catalog(spark, table)

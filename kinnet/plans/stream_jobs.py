@@ -26,8 +26,7 @@ def stream_catalog_upserts_job(spark: SparkSession, base_dir: str, out_dir: str
 def stream_link_updates_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The product link table maintained from a stream of crawled records."""
     out_dir = out_dir or run_dir(spark, "stream-links")
-    q = sc.start_link_updates(spark, base_dir, f"{out_dir}/state", f"{out_dir}/links",
-                              f"{out_dir}/_checkpoint")
+    q = sc.start_link_updates(spark, base_dir, f"{out_dir}/links", f"{out_dir}/_checkpoint")
     q.awaitTermination()
     return sc.read_links(spark, f"{out_dir}/links")
 

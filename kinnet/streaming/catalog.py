@@ -13,30 +13,26 @@ from pyspark.sql import functions as F
 
 from kinnet.operators.catalog import current_catalog, links_from_related
 from kinnet.sources.tables import CATALOG, stream_table
-from kinnet.streaming.versioned import read_latest, read_version_or_empty, write_version
+from kinnet.streaming.batches import read_batches, write_batch
 
 CATALOG_COLUMNS = ("asin", "title", "description", "brand", "price", "categories",
                    "related", "crawled_at")
+CATALOG_SCHEMA = ("asin string, title string, description string, brand string, price double, categories array<string>, "
+                  "related struct<also_viewed:array<string>,also_bought:array<string>,bought_together:array<string>>, "
+                  "crawled_at timestamp")
 
 
-def merge_rows(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    rows = updates.select(*CATALOG_COLUMNS)
-    if current is not None:
-        rows = current.select(*CATALOG_COLUMNS).unionByName(rows)
-    return current_catalog(rows, *CATALOG_COLUMNS[1:])
-
-
-def merge_catalog(spark: SparkSession, updates: DataFrame, table: str,
-                  batch_id: int | None = None) -> None:
-    """Merge crawled records into the catalog table at ``table``."""
-    current, version = read_latest(spark, table, at_most=batch_id)
-    target = (batch_id + 1) if batch_id is not None else version + 1
-    write_version(merge_rows(current, updates), table, target)
+def merge_catalog(updates: DataFrame, table: str, batch_id: int | None = None) -> None:
+    """Add crawled records to the catalog table at ``table``, as its next batch unless one is named."""
+    if batch_id is None:
+        last = read_batches(updates.sparkSession, table, CATALOG_SCHEMA).agg(F.max("batch")).first()[0]
+        batch_id = 0 if last is None else last + 1
+    write_batch(current_catalog(updates, *CATALOG_COLUMNS[1:]), table, batch_id)
 
 
 def read_catalog(spark: SparkSession, table: str) -> DataFrame:
-    current, _ = read_latest(spark, table)
-    return current.select(*CATALOG_COLUMNS)
+    """The latest crawl of each product."""
+    return current_catalog(read_batches(spark, table, CATALOG_SCHEMA), *CATALOG_COLUMNS[1:])
 
 
 def start_catalog_upserts(spark: SparkSession, base_dir: str, table: str, checkpoint: str,
@@ -45,59 +41,38 @@ def start_catalog_upserts(spark: SparkSession, base_dir: str, table: str, checkp
     stream = stream_table(spark, base_dir, CATALOG, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_catalog(batch.sparkSession, batch, table, batch_id)
+        merge_catalog(batch, table, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def update_links(spark: SparkSession, batch: DataFrame, state_table: str, links_table: str,
-                 batch_id: int) -> None:
-    """Apply one batch of crawls to the (asin, crawled_at, related) state and the link table.
+def update_links(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add the links of one batch of crawls to the link table.
 
-    Only products whose crawl in this batch is newer than the stored one get
-    their links replaced; all other links are carried over unchanged.
+    Every crawl has one row at least, so that a product's links also go when its next crawl has none.
     """
-    cols = ("asin", "related", "crawled_at")
-    state, version = read_latest(spark, state_table, at_most=batch_id)
-    # The link table is written at the same version as the state.
-    links = None if state is None else read_version_or_empty(spark, links_table, version)
-    incoming = current_catalog(batch.select(*cols), "related", "crawled_at")
-    if state is None:
-        newer = incoming
-        merged = incoming
-    else:
-        stored = state.select(F.col("asin"), F.col("crawled_at").alias("stored_at"))
-        newer = (incoming.join(stored, "asin", "left")
-                 .where(F.col("stored_at").isNull() | (F.col("crawled_at") > F.col("stored_at")))
-                 .select(*cols))
-        merged = current_catalog(state.select(*cols).unionByName(incoming), "related", "crawled_at")
-    fresh = links_from_related(newer)
-    if links is None:
-        new_links = fresh
-    else:
-        new_links = links.join(newer.select(F.col("asin").alias("src")), "src", "left_anti") \
-            .unionByName(fresh)
-    write_version(merged, state_table, batch_id + 1)
-    # A row without a source makes sure that a version without links exists too.
-    none = spark.range(1).select(F.lit(None).cast("string").alias("src"), F.lit(None).cast("string").alias("dst"),
-                                 F.lit(None).cast(new_links.schema["type"].dataType).alias("type"))
-    write_version(new_links.where("src is not null").select("src", "dst", "type").unionByName(none),
-                  links_table, batch_id + 1)
-
-
-def start_link_updates(spark: SparkSession, base_dir: str, state_table: str, links_table: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None):
-    stream = stream_table(spark, base_dir, CATALOG, max_files_per_trigger)
+    crawls = current_catalog(batch.select("asin", "related", "crawled_at"), "related", "crawled_at")
+    times = crawls.select(F.col("asin").alias("src"), "crawled_at")
+    write_batch(times.join(links_from_related(crawls), "src", "left"), table, batch_id)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        update_links(batch.sparkSession, batch, state_table, links_table, batch_id)
 
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def start_link_updates(spark: SparkSession, base_dir: str, table: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Stream the links of crawled records into the link table; returns the running query."""
+    stream = stream_table(spark, base_dir, CATALOG, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: update_links(batch, table, batch_id)).option(
+        "checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
 
+def read_links(spark: SparkSession, table: str) -> DataFrame:
+    """The links of each product's latest crawl.
 
-def read_links(spark: SparkSession, links_table: str) -> DataFrame:
-    links, _ = read_latest(spark, links_table)
-    return links.where("src is not null").select("src", "dst", "type")
+    The links of a crawl are gathered into one row for the comparison, as they come from one row of the catalog.
+    """
+    rows = read_batches(spark, table, "src string, crawled_at timestamp, dst string, type int")
+    crawls = rows.groupBy("src", "crawled_at").agg(F.collect_set(F.struct("dst", "type")).alias("links"))
+    latest = crawls.groupBy("src").agg(F.max_by("links", "crawled_at").alias("links"))
+    return latest.select("src", F.explode("links").alias("link")).select("src", "link.dst", "link.type").where("dst is not null")

@@ -7,41 +7,30 @@ from pyspark.sql import functions as F
 
 from kinnet.operators.text import fragment_term_counts
 from kinnet.sources.tables import REVIEWS, stream_table
-from kinnet.streaming.versioned import read_latest, write_version
+from kinnet.streaming.batches import read_batches, write_batch
 
 
-def merge_term_counts(spark: SparkSession, batch: DataFrame, stop_words: DataFrame,
-                      table: str, batch_id: int) -> None:
-    """Add one batch's (asin, term, count) to the count table.
-
-    The batch's counts are computed with the batch pipeline's rules, added to
-    the latest version at or below the batch number and written as the next
-    version, so a replayed batch rewrites the same version.
-    """
+def add_term_counts(batch: DataFrame, stop_words: DataFrame, table: str, batch_id: int) -> None:
+    """Add one batch's (asin, term, count), made by the rules for whole documents, to the count table."""
     frags = batch.where(F.col("review_text").isNotNull()).select(
         "asin", F.col("review_text").alias("text"))
-    counts = fragment_term_counts(frags, stop_words)
-    current, _ = read_latest(spark, table, at_most=batch_id)
-    rows = counts if current is None else current.select("asin", "term", "count").unionByName(counts)
-    merged = rows.groupBy("asin", "term").agg(F.sum("count").cast("long").alias("count"))
-    write_version(merged, table, batch_id + 1)
+    write_batch(fragment_term_counts(frags, stop_words).select("asin", "term", "count"), table, batch_id)
 
 
-def start_review_term_counts(spark: SparkSession, base_dir: str, stop_words: DataFrame,
-                             table: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def start_review_term_counts(spark: SparkSession, base_dir: str, stop_words: DataFrame, table: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Stream the terms of reviews into the count table; returns the running query."""
     stream = stream_table(spark, base_dir, REVIEWS, max_files_per_trigger).select("asin", "review_text")
     stops = stop_words.cache()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_term_counts(batch.sparkSession, batch, stops, table, batch_id)
-
-    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: add_term_counts(batch, stops, table, batch_id)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_term_counts(spark: SparkSession, table: str) -> DataFrame:
-    current, _ = read_latest(spark, table)
-    return current.select("asin", "term", "count")
+    """The counts of all batches added up."""
+    rows = read_batches(spark, table, "asin string, term string, count long")
+    return rows.groupBy("asin", "term").agg(F.sum("count").alias("count"))
 
 
 def daily_review_volume(reviews: DataFrame, lateness: str = "30 days") -> DataFrame:

@@ -5,7 +5,9 @@ of each group of similar ones stays, documents with benchmark questions go, and
 encoded. Each stage is written as a Parquet table and the next one starts from that table.
 
 A stage is a function (spark, docs, base_dir) with ``docs`` as the stage before it returned
-them. All stages but the last return the columns of ``docs``.
+them. All stages but the last return the columns of ``docs``, whatever their names.
+A document without text has nothing to repeat or to leak, so only its quality decides on it.
+Rows that repeat an id are kept or dropped together, and without documents the result is empty.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinnet.llm.columns import free_name
 from kinnet.llm.decontaminate import find_leaks
 from kinnet.llm.jaccard_join import similar_texts
 from kinnet.llm.line_dedup import dedup_lines
@@ -30,12 +33,15 @@ LEAST_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     forest = fit_quality(docs, read_table(spark, base_dir, "labels", "doc_id", "quality"))
-    return score_quality(docs, forest).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, forest, score).where(F.col(score) >= LEAST_QUALITY).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; those of which nothing is left go."""
-    return dedup_lines(docs).where("removed_words = 0 or trim(text) != ''").select(*docs.columns)
+    removed = free_name(docs, "removed_words")
+    kept = dedup_lines(docs, removed_col=removed).where((F.col(removed) == 0) | (F.trim("text") != ""))
+    return kept.select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ if shorter) and the same value of the item has nearly always been replaced by th
 An item with fewer words than a window has to stand in the document whole and word for word.
 
 A filter of fixed size with the benchmark's window hashes is sent to every task, so only the
-few windows that may match are shuffled. Null and empty texts match nothing. Extra columns
-are ignored.
+few windows that may match are shuffled. Null and empty texts match nothing. Rows that repeat
+an id count as one document, other columns are ignored.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ mean probability over its words.
 
 The model learns from passages of a bounded number of labelled documents, strung together so
 that it sees switches. A text that is null or has no letter gets ``und`` and a score of 0.
-Extra columns are ignored.
+Repeated rows are labelled each for itself, other columns are ignored.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ compared.
 Shorter passages stay, so common short lines are no reason to change a text, even beside a
 repeated passage. Blank lines neither end a passage nor begin one. A null or empty text has
 no lines and stays as it is. Rows that repeat an id are treated alike.
-Other columns pass through, except that ``n_chars`` follows the new text where it exists.
+Other columns pass through, except that ``n_chars`` follows the new text where it exists and
+that the number of removed words takes the place of a column with its name.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinnet.llm.columns import free_name
 from kinnet.llm.hashing import NOT_SPACE, span_hashes, spans, text_blocks
 from kinnet.llm.storage import written
 from kinnet.sources.tables import read_table
@@ -72,8 +74,11 @@ def without_passages(lines: list[tuple[int, bytes, int]], again: set[int], min_w
     return b"".join(kept), gone
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without repeated passages, and ``removed_words`` for each."""
+def dedup_lines(docs: DataFrame, min_words: int = 20, removed_col: str = "removed_words") -> DataFrame:
+    """``docs`` (doc_id, text, ...) without repeated passages, and the number of words removed from each."""
+    docs = docs.drop(removed_col)
+    mark = free_name(docs, "_again")
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, last = [], (-1, 0, 0)
@@ -96,15 +101,14 @@ def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
                                   F.min(place).alias("stays"))
         .where("n > 1 and least = most").select("key", "stays"), "repeated-lines")
     again = (lines.select("doc_id", "place", "key").join(repeated, "key").where(place != F.col("stays"))
-             .groupBy("doc_id").agg(F.collect_set("place").alias("_again")))
-    plain = docs.drop("_again", "removed_words")
-    joined = plain.join(again, "doc_id", "left").select(*plain.columns, "_again")
+             .groupBy("doc_id").agg(F.collect_set("place").alias(mark)))
+    joined = docs.join(again, "doc_id", "left").select(*docs.columns, mark)
     names = joined.columns
-    out = joined.drop("_again").withColumn("removed_words", F.lit(0))
+    out = docs.withColumn(removed_col, F.lit(0))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            again, texts = batch.column(names.index("_again")), batch.column(names.index("text"))
+            again, texts = batch.column(names.index(mark)), batch.column(names.index("text"))
             changed = np.flatnonzero(again.is_valid().to_numpy(zero_copy_only=False))
             text, gone = texts.to_pylist(), np.zeros(len(batch), np.int32)
             for at, own in groupby(text_lines(texts.take(pa.array(changed))), lambda line: line[0]):
@@ -112,13 +116,13 @@ def dedup_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
                 rest, gone[k] = without_passages([(n, line, words) for _, n, line, _, words in own],
                                                  set(again[k].as_py()), min_words)
                 text[k] = rest.decode()
-            columns = {n: c for n, c in zip(names, batch.columns) if n != "_again"}
+            columns = {n: c for n, c in zip(names, batch.columns) if n != mark}
             columns["text"] = pa.array(text, pa.string())
-            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(gone)], [*columns, "removed_words"])
+            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(gone)], [*columns, removed_col])
 
     result = joined.mapInArrow(cleaned, out.schema)
     if "n_chars" in docs.columns:
-        length = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.col(removed_col) > 0, F.length("text")).otherwise(F.col("n_chars"))
         result = result.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return result
 

@@ -7,7 +7,7 @@ library's for BPE models with identity normalisation and byte fallback, without
 and without begin or end ids.
 
 A null or empty text has no ids and decodes to an empty text. Words of any length are
-merged whole.
+merged whole. Repeated rows are encoded each for itself, other columns are ignored.
 """
 
 from __future__ import annotations
@@ -166,7 +166,9 @@ class PieceModel:
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, ids, decoded) of ``docs`` (doc_id, text)."""
+    """(doc_id, ids, decoded) of ``docs`` (doc_id, text); ids may be of any type."""
+    kind = dict(docs.dtypes)["doc_id"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         for batch in batches:
@@ -176,7 +178,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.ListArray.from_arrays(
                     at.astype(np.int32), ids), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def encode_digests(docs: DataFrame, model_file: str) -> DataFrame:

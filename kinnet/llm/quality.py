@@ -5,8 +5,9 @@ and lines). Trees are grown on histograms of binned statistics from a bounded sa
 labelled rows. A grown forest is a few flat arrays; scoring walks all documents of a batch
 down each tree at once. Scores depend on the text alone, over its whole length.
 
-Null and empty texts are scored as a text without words. Extra columns are ignored. When
-no row is labelled, every document gets a score of 0.5.
+Null and empty texts are scored as a text without words, and repeated rows each for itself.
+Other columns pass through, except for one that has the name of the score: the score takes
+its place. When no row is labelled, every document gets a score of 0.5.
 """
 
 from __future__ import annotations
@@ -145,18 +146,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -
     return fit_forest(np.array([r["x"] for r in rows]), np.array([r["quality"] for r in rows]))
 
 
-def score_quality(docs: DataFrame, forest: Forest | None) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1; higher means better text."""
-    schema = docs.drop("score").withColumn("score", F.lit(0.0)).schema
+def score_quality(docs: DataFrame, forest: Forest | None, score_col: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in ``score_col``; higher means better text."""
+    docs = docs.drop(score_col)
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = forest.score(text_statistics(batch.column(place))) if forest else np.full(len(batch), 0.5)
-            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "score"]
-            yield pa.RecordBatch.from_arrays([*[c for _, c in kept], pa.array(score)], [*[n for n, _ in kept], "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, score_col])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, docs.withColumn(score_col, F.lit(0.0)).schema)
 
 
 def quality_job(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -11,7 +11,9 @@ over the whole corpus, so that the share of real secrets lost stays near ``loss`
 many strings of a length there are.
 
 Everything is Spark expressions on one row; only counts of p-values are shuffled. A null
-text counts as empty and has no secrets. Positions are code points, end exclusive.
+text counts as empty and has no secrets. Positions are code points, end exclusive. Repeated
+rows are searched each for itself. Other columns pass through, except for one named secrets,
+which the result replaces.
 """
 
 from __future__ import annotations

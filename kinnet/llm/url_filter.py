@@ -7,7 +7,8 @@ built over all keys that the URLs of the corpus give, so answers are exact and t
 are never joined or shuffled.
 
 A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows
-are judged each for itself; extra columns are ignored.
+are judged each for itself. Other columns pass through, except for those named host, path, rule
+or verdict, which the results replace.
 """
 
 from __future__ import annotations

@@ -140,9 +140,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -
                 ["quality", "x"])
 
     rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("quality").cast("double"), "text")
-            .mapInArrow(run, "quality double, x array<double>").orderBy("quality", "x").collect())
+            .mapInArrow(run, "quality double, x array<double>").collect())
     if not rows:
         return None
+    rows.sort()  # the order of the tasks' rows must not change the forest
     return fit_forest(np.array([r["x"] for r in rows]), np.array([r["quality"] for r in rows]))
 
 

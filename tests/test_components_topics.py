@@ -1,16 +1,22 @@
 """Connected components against union-find, and topic mixtures' properties."""
 
 import os
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from kinnet.functions.porter import stem
 from kinnet.operators.catalog import current_catalog
 from kinnet.operators.components import connected_components
 from kinnet.plans import catalog_jobs as cj
 from kinnet.plans import topic_jobs as oj
 
 
+def stemmed(text):
+    return [stem(t) for t in text.split()]
+
+
 def union_find(edges):
     parent = {}
 
@@ -61,3 +67,24 @@ def test_topics_quality(spark, sf001, scratch):
     df["top"] = [int(max(range(9), key=lambda i: t[i])) for t in df.topics]
     mapping = df.groupby("top")["cat"].agg(lambda s: s.value_counts().index[0])
     assert (df["top"].map(mapping) == df.cat).mean() >= 0.7
+
+
+def test_topics_are_described_and_applied_to_new_products(spark, scratch):
+    themes = ["glass bottle milk warmer".split(), "stroller wheel canopy brake".split()]
+    pick = random.Random(1)
+    rows = [(f"p{k}", " ".join(pick.choices(themes[k % 2], k=30))) for k in range(60)]
+    stops = spark.createDataFrame([("the",)], "word string")
+    res = oj.learn_topics(spark, spark.createDataFrame(rows, "asin string, text string"), stops, scratch, k=2)
+    terms = [r.term for r in spark.read.parquet(res["vocabulary"]).orderBy("index").collect()]
+    for r in spark.read.parquet(f"{scratch}/count_vectors").collect():
+        text = stemmed(dict(rows)[r.asin])
+        assert r.features.size == 8 and dict(zip(r.features.indices, r.features.values)) == {
+            k: text.count(t) for k, t in enumerate(terms) if t in text}
+    described = oj.tp.describe_topics(res["model"], spark.read.parquet(res["vocabulary"]), 4).toPandas()
+    found = {topic: set(own.term) for topic, own in described.groupby("topic")}
+    assert sorted(map(sorted, found.values())) == sorted(sorted(stemmed(" ".join(t))) for t in themes)
+    for _, own in described.groupby("topic"):
+        assert own.sort_values("rank").weight.is_monotonic_decreasing and sorted(own["rank"]) == [1, 2, 3, 4]
+    new = spark.createDataFrame([("new", "the bottle, a bottle of milk"), ("none", "unheard words")], "asin string, text string")
+    got = oj.apply_saved_topics(spark, new, stops, res["model_path"], res["vocabulary"], res["vocab_size"]).collect()
+    assert [r.asin for r in got] == ["new"] and "milk" in found[max((0, 1), key=lambda k: got[0].topics[k])]

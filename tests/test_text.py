@@ -123,3 +123,12 @@ def test_documents_of_other_white_space_stay(spark):
     rows = [("a", "review", " \t\r\n"), ("b", "review", "\u0085"), ("c", "review", "x\n"), ("d", "review", "")]
     docs = product_documents(spark.createDataFrame(rows, "asin string, source string, text string"))
     assert {r.asin for r in docs.collect()} == {"b", "c"}
+
+
+def test_products_without_a_usable_document(spark):
+    stops = spark.createDataFrame([("the",)], "word string")
+    meta = spark.createDataFrame([(a,) for a in ("good", "good", "none", "blank", "stop", "short")], "asin string")
+    frags = spark.createDataFrame([("good", "glass bottle"), ("good", None), ("blank", " \n"), ("stop", "the The"), ("short", "a 12 5"),
+                                   ("other", "bottle")], "asin string, text string")
+    got = txt.empty_document_products(meta, frags, txt.fragment_term_counts(frags, stops)).collect()
+    assert sorted(tuple(r) for r in got) == [("blank", "no_text"), ("none", "no_text"), ("short", "no_terms"), ("stop", "no_terms")]

@@ -124,18 +124,38 @@ def search_many(edges: DataFrame, ids: DataFrame) -> DataFrame:
         "product_id", "dst", "weight", "type", "relation", "rank")
 
 
+def _edge_group(place: F.Column) -> F.Column:
+    """The group of a product's edges that holds the one at ``place``: the first has 32 edges, each next one twice as many."""
+    return F.length(F.bin(F.floor((place - 1) / 32) + 1))
+
+
+def reviewer_paths(own: DataFrame, edges: DataFrame, top_k: int) -> DataFrame:
+    """(reviewer_id, dst, path): the edges from each reviewer's products that can bring one of ``top_k`` recommendations.
+
+    Of a product's edges, strongest first, a reviewer of n products needs the first ``top_k`` + n only:
+    at most n of them lead to known products, and the others come before all later ones. So a popular
+    product with many edges doesn't bring each of its reviewers all of them.
+    """
+    strongest = Window.partitionBy("src").orderBy(-F.col("weight"), "dst")
+    placed = edges.withColumn("place", F.row_number().over(strongest)).withColumn("group", _edge_group(F.col("place")))
+    needed = own.withColumn("last", F.count("*").over(Window.partitionBy("reviewer_id")) + top_k).withColumn(
+        "group", F.explode(F.sequence(F.lit(1), _edge_group(F.col("last")))))
+    return needed.withColumnRenamed("asin", "src").join(placed, ["src", "group"]).where("place <= last").select(
+        "reviewer_id", "dst", F.struct((-F.col("weight")).alias("order"), "src", "type").alias("path"))
+
+
 def recommend_for_reviewers(reviews: DataFrame, edges: DataFrame, top_k: int = 10) -> DataFrame:
     """The ``top_k`` products most strongly related to those that each reviewer has reviewed.
 
     Products that the reviewer has reviewed are left out. ``via`` is the reviewed product that
-    leads to the recommended one by the strongest edge (smallest id on ties). Reviewers of one
-    popular product may be a large share of all; that join is left to adaptive execution to split.
+    leads to the recommended one by the strongest edge (smallest id on ties).
     """
     own = reviews.select("reviewer_id", "asin").distinct()
-    # The smallest of (-weight, src) is the strongest edge; one row per candidate leaves the map side.
-    best = F.min(F.struct((-F.col("weight")).alias("order"), "src", "type")).alias("best")
-    found = (own.join(edges, own["asin"] == edges["src"]).groupBy("reviewer_id", "dst").agg(best)
-             .join(own.withColumnRenamed("asin", "dst"), ["reviewer_id", "dst"], "left_anti"))
+    known = own.where("reviewer_id is not null").select("reviewer_id", F.col("asin").alias("dst"), F.lit(True).alias("known"))
+    # Dealt out by reviewer once, for the aggregate and the ranking. The smallest (-weight, src) is the strongest edge.
+    found = (reviewer_paths(own, edges, top_k).unionByName(known, allowMissingColumns=True)
+             .repartition("reviewer_id").groupBy("reviewer_id", "dst")
+             .agg(F.min("path").alias("best"), F.max("known").alias("known")).where("known is null"))
     w = Window.partitionBy("reviewer_id").orderBy("best.order", "dst")
     return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_k).select(
         "reviewer_id", "dst", (-F.col("best.order")).alias("score"), "best.type", F.col("best.src").alias("via"), "rank")

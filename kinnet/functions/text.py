@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -44,12 +47,12 @@ def keep_term(t: Column) -> Column:
 _STEMMABLE = re.compile(STEMMABLE_PATTERN)
 
 
-@lru_cache(maxsize=1 << 20)
+@lru_cache(maxsize=1 << 17)
 def stem_token(token: str) -> str:
     """The stem of an a-z token; any other token is returned unchanged.
 
-    Cached per Python worker, so each distinct word is stemmed about once per
-    executor however often it occurs.
+    Cached per Python worker, so a frequent word is stemmed about once per
+    worker however often it occurs.
     """
     return stem(token) if _STEMMABLE.match(token) else token
 
@@ -60,7 +63,13 @@ def porter_stem(words: pd.Series) -> pd.Series:
     return words.map(stem_token)
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def porter_stem_array(token_lists: pd.Series) -> pd.Series:
-    """Arrow-batched stemming of token arrays, keeping length and order."""
-    return token_lists.map(lambda ts: [stem_token(t) for t in ts])
+@F.arrow_udf(ArrayType(StringType()))
+def porter_stem_array(token_lists: pa.Array) -> pa.Array:
+    """Stemming of token arrays, keeping length and order.
+
+    Only the distinct tokens of a batch become Python strings; the rest stays in Arrow's memory.
+    """
+    lengths = pc.fill_null(pc.list_value_length(token_lists), 0).to_numpy()
+    found = token_lists.flatten().dictionary_encode()
+    stems = pa.array([stem_token(t) for t in found.dictionary.to_pylist()], pa.string())
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), stems.take(found.indices))

@@ -11,8 +11,8 @@ Two paths share the same rules:
   many tasks instead of one giant row.
 
 The count path stems a dictionary of the corpus's distinct words and joins it
-back; the array path stems each token list in an Arrow-batched pandas UDF with
-a per-worker cache, which keeps the lists' order without a shuffle.
+back; the array path stems token lists in an Arrow UDF, in parts of bounded
+length and with a per-worker cache, and puts the parts together in order.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from kinnet.operators.catalog import catalog_text
 from kinnet.session import run_dir
 from kinnet.sources.storage import read_table, write_table
 
+#: Tokens of a document that are stemmed at once.
+PART_TOKENS = 1_000
 SOURCE_RANK = {"catalog": 0, "review": 1, "qa": 2}
 
 
@@ -103,8 +105,18 @@ def stem_dictionary(words: DataFrame, col: str = "token") -> DataFrame:
 
 
 def stem_terms(tok: DataFrame, col: str = "tokens") -> DataFrame:
-    """Replace each a-z token by its Porter stem; same length and order as the tokens."""
-    return tok.select("asin", porter_stem_array(col).alias("terms"))
+    """Replace each a-z token by its Porter stem; same length and order as the tokens.
+
+    Python gets long lists in parts of ``PART_TOKENS``, so that its memory doesn't grow with the largest document.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PART_TOKENS))
+    rows = tok.select("asin", F.monotonically_increasing_id().alias("row"), F.col(col).alias("words"))
+    parts = rows.select("asin", "row", F.posexplode(
+        F.transform(starts, lambda start: F.slice("words", start, PART_TOKENS))).alias("part", "words"))
+    stemmed = parts.select("asin", "row", F.struct("part", porter_stem_array("words").alias("terms")).alias("part"))
+    # Dealt out by the product alone, since a task that runs again may number its rows in another order.
+    return stemmed.repartition("asin").groupBy("asin", "row").agg(F.array_sort(F.collect_list("part")).alias("parts")).select(
+        "asin", F.flatten("parts.terms").alias("terms"))
 
 
 def drop_short_numeric_terms(stemmed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from kinnet.functions.porter import stem
 from kinnet.plans import text_jobs as tj
@@ -132,3 +133,21 @@ def test_products_without_a_usable_document(spark):
                                    ("other", "bottle")], "asin string, text string")
     got = txt.empty_document_products(meta, frags, txt.fragment_term_counts(frags, stops)).collect()
     assert sorted(tuple(r) for r in got) == [("blank", "no_text"), ("none", "no_text"), ("short", "no_terms"), ("stop", "no_terms")]
+
+
+def test_long_documents_are_stemmed_in_parts(spark):
+    words = ["bottles", "2nd", "running", "7", "\u00e9t\u00e9s", "ponies"]
+    long = [words[k * k % 6] for k in range(2 * txt.PART_TOKENS + 7)]
+    rows = [("long", long), ("long", long[:3]), ("short", ["running"]), ("none", []), (None, ["ponies"])]
+    df = spark.createDataFrame(rows, "asin string, tokens array<string>")
+    stems = {"bottles": "bottl", "running": "run", "ponies": "poni"}
+    got = sorted(((r.asin, r.terms) for r in txt.stem_terms(df).collect()), key=str)
+    assert got == sorted(((a, [stems.get(t, t) for t in ts]) for a, ts in rows), key=str)
+    sizes = F.udf(lambda part: len(part), "int")
+    sent = []
+    own, txt.porter_stem_array = txt.porter_stem_array, lambda c: sent.append(c) or F.array(sizes(c).cast("string"))
+    try:
+        seen = [int(n) for r in txt.stem_terms(df).collect() for n in r.terms]
+    finally:
+        txt.porter_stem_array = own
+    assert sent and max(seen) == txt.PART_TOKENS and sum(seen) == sum(len(ts) for _, ts in rows)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -88,3 +89,24 @@ def test_topics_are_described_and_applied_to_new_products(spark, scratch):
     new = spark.createDataFrame([("new", "the bottle, a bottle of milk"), ("none", "unheard words")], "asin string, text string")
     got = oj.apply_saved_topics(spark, new, stops, res["model_path"], res["vocabulary"], res["vocab_size"]).collect()
     assert [r.asin for r in got] == ["new"] and "milk" in found[max((0, 1), key=lambda k: got[0].topics[k])]
+
+
+def test_topics_settle_in_few_passes_over_the_products(spark, scratch):
+    # Made-up texts: each product has words of one of six themes and some that all products share.
+    pick = random.Random(2)
+    rows = [(f"p{k}", 10 * (k % 6) + pick.randrange(10), 2) for k in range(600) for _ in range(12)]
+    rows += [(f"p{k}", 60 + pick.randrange(10), 1) for k in range(600) for _ in range(6)]
+    counts = spark.createDataFrame(rows, "asin string, index int, count long").groupBy("asin", "index").agg(F.sum("count").alias("count"))
+    vectors = oj.tp.write_count_vectors(counts, 70, f"{scratch}/vectors")
+    for seed in (1, 2):
+        model = oj.tp.fit_lda(vectors, k=6, seed=seed)
+        assert model.passes < 40
+        top = {r.asin: max(range(6), key=lambda k: r.topics[k]) for r in oj.tp.topic_mixtures(model, vectors).collect()}
+        assert len(top) == 600 and len({(int(asin[1:]) % 6, topic) for asin, topic in top.items()}) == 6
+
+
+def test_a_saved_topic_model_is_read_back_unchanged(spark, scratch):
+    model = oj.tp.TopicModel(np.array([[0.1, 2.0, 3.5], [4.0, 1 / 3, 6.0]]), np.array([0.5, 0.25]), 7)
+    model.save(spark, f"{scratch}/model")
+    got = oj.tp.TopicModel.load(spark, f"{scratch}/model")
+    assert (got.topics == model.topics).all() and (got.prior == model.prior).all() and got.passes == 7

@@ -151,3 +151,13 @@ def test_long_documents_are_stemmed_in_parts(spark):
     finally:
         txt.porter_stem_array = own
     assert sent and max(seen) == txt.PART_TOKENS and sum(seen) == sum(len(ts) for _, ts in rows)
+
+
+def test_terms_are_counted_in_one_shuffle(spark):
+    rows = [("a", "The bottles, the Bottle 12 x"), ("a", "running bottles"), ("b", "\u00e9t\u00e9s 2nd"), ("b", None), ("c", "the")]
+    stops = spark.createDataFrame([("The",)], "word string")
+    got = txt.fragment_term_counts(spark.createDataFrame(rows, "asin string, text string"), stops)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", "bottl", 3), ("a", "run", 1), ("b", "2nd", 1), ("b", "\u00e9t\u00e9s", 1)]

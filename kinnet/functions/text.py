@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +45,9 @@ def keep_term(t: Column) -> Column:
 
 
 _STEMMABLE = re.compile(STEMMABLE_PATTERN)
+_DIGITS = re.compile(DIGITS_PATTERN)
+# TOKEN_PATTERN in Python's syntax, which has no classes of Unicode letters and digits.
+_TOKEN = re.compile(r"[^\W_]+")
 
 
 @lru_cache(maxsize=1 << 17)
@@ -66,3 +70,29 @@ def porter_stem_array(token_lists: pa.Array) -> pa.Array:
     found = token_lists.flatten().dictionary_encode()
     stems = pa.array([stem_token(t) for t in found.dictionary.to_pylist()], pa.string())
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), stems.take(found.indices))
+
+
+def text_terms(stop: list[str]) -> Callable[..., Column]:
+    """A function that turns texts into arrays of terms: the stems of their tokens, without stop words, short and
+    all-digit ones.
+
+    Texts are cut at spaces in Arrow's memory. No token goes across a space, so each distinct piece of a batch
+    is tokenised and stemmed once. Tokens are those of ``tokens``, except that Python may know letters of newer
+    Unicode versions than Java does.
+    """
+    stop_words = frozenset(stop)
+
+    def terms_of(piece: str) -> list[str]:
+        stems = [stem_token(token) for token in _TOKEN.findall(piece.lower()) if token not in stop_words]
+        return [s for s in stems if len(s) > 1 and not _DIGITS.match(s)]
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def terms(texts: pa.Array) -> pa.Array:
+        pieces = pc.split_pattern(texts.fill_null(""), " ")
+        found = pieces.flatten().dictionary_encode()
+        by_piece = pa.array([terms_of(p) for p in found.dictionary.to_pylist()], pa.list_(pa.string())).take(found.indices)
+        ends = np.append(0, np.cumsum(pc.list_value_length(by_piece).to_numpy()))
+        last = np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))
+        return pa.ListArray.from_arrays(ends[last].astype(np.int32), by_piece.flatten())
+
+    return terms

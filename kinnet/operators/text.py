@@ -10,8 +10,9 @@ Two paths share the same rules:
   are the same, and a product with a huge amount of text is spread over many
   tasks instead of one giant row.
 
-Both stem token lists in an Arrow UDF with a per-worker cache. The array path
-does so in parts of bounded length and puts the parts together in order.
+Both stem in an Arrow UDF with a per-worker cache. The array path gives it token
+lists in parts of bounded length and puts the parts together in order; the count
+path gives it the texts themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinnet.functions.text import BLANK_DOCUMENT_PATTERN, keep_term, porter_stem_array, tokens
+from kinnet.functions.text import BLANK_DOCUMENT_PATTERN, keep_term, porter_stem_array, text_terms, tokens
 from kinnet.operators.catalog import catalog_text
 from kinnet.session import run_dir
 from kinnet.sources.storage import read_table, write_table
@@ -114,12 +115,12 @@ def drop_short_numeric_terms(stemmed: DataFrame) -> DataFrame:
 def fragment_term_counts(fragments: DataFrame, stop_words: DataFrame) -> DataFrame:
     """(asin, term, count) over all fragments of each product, without building documents.
 
-    Each fragment is tokenised, freed of stop words and stemmed; its terms, without short and all-digit ones, are
-    then counted in one aggregation, which adds up what it can before anything is shuffled.
+    Each fragment is tokenised, freed of stop words and stemmed in one step; its terms, without short and all-digit
+    ones, are then counted in one aggregation, which adds up what it can before anything is shuffled.
     """
-    kept = remove_stop_words(fragments.select("asin", tokens(F.col("text")).alias("tokens")), stop_words)
-    terms = kept.select("asin", F.explode(porter_stem_array("tokens")).alias("term"))
-    return terms.where(keep_term(F.col("term"))).groupBy("asin", "term").agg(F.count("*").alias("count"))
+    terms = text_terms(stop_list(stop_words))
+    found = fragments.select("asin", F.explode(terms("text")).alias("term"))
+    return found.groupBy("asin", "term").agg(F.count("*").alias("count"))
 
 
 def term_vocabulary(term_counts: DataFrame, vocab_size: int = 10_000) -> DataFrame:

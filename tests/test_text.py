@@ -161,3 +161,17 @@ def test_terms_are_counted_in_one_shuffle(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
     assert sorted(map(tuple, got.collect())) == [
         ("a", "bottl", 3), ("a", "run", 1), ("b", "2nd", 1), ("b", "\u00e9t\u00e9s", 1)]
+
+
+def test_terms_are_counted_without_token_lists(spark):
+    # Made-up text with punctuation, tabs, underscores, other scripts and letters whose lower case is special.
+    rows = [("a", "The_Bottle's,caps\tRUNNING  12 x2\n\u65e5\u672c\u88fd \u0130stanbul"), ("a", "\u039f\u0394\u039f\u03a3 \u039f\u03a3, \u216b \u00bd\u00bd e\u0301t\u00e9"),
+            ("b", " "), ("b", ""), ("b", None), (None, "bottles-bottle \u0663\u0664")]
+    fragments = spark.createDataFrame(rows, "asin string, text string")
+    stops = spark.createDataFrame([("The",)], "word string")
+    got = txt.fragment_term_counts(fragments, stops)
+    assert "regexp_extract_all" not in got._jdf.queryExecution().executedPlan().toString()
+    listed = txt.drop_short_numeric_terms(txt.stem_terms(txt.remove_stop_words(txt.tokenize_documents(
+        fragments.withColumnRenamed("text", "document")), stops)))
+    want = listed.select("asin", F.explode("terms").alias("term")).groupBy("asin", "term").count()
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

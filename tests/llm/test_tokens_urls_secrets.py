@@ -121,3 +121,23 @@ def test_places_of_many_finds_in_one_text(spark):
     text = "é token=abcdefgh " * 2500
     found = scan_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().secrets
     assert [(s.start, s.end) for s in found] == [(m.start(), m.end()) for m in re.finditer("token=abcdefgh", text)]
+
+
+def test_keys_inside_longer_strings(spark):
+    # The credentials are made up for this test.
+    key, digest = "AKIA" + "Q7" * 8, "0a" * 13
+    texts = [f"é😀 {'x' * 20}/{key}-{digest}_{digest}g {digest}{key}", f"{'_' * 15} {digest[:23]} {key}", f"{digest}é{digest}", "-" * 16, None]
+    docs = spark.createDataFrame([(k, t, "kept") for k, t in enumerate(texts)], "doc_id int, text string, encoded string")
+    found = scan_secrets(docs)
+    assert found.columns == ["doc_id", "text", "encoded", "secrets"]
+    for row in found.collect():
+        expected = [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]{16,}", row.text or "")]
+        expected += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]{24,}", row.text or "")]
+        assert sorted((s.kind, s.start, s.end) for s in row.secrets if s.kind in ("access", "hex")) == sorted(expected)
+        assert row.encoded == "kept"
+
+
+def test_secrets_search_each_text_by_two_patterns(spark):
+    docs = spark.createDataFrame([(1, "see x")], "doc_id int, text string").repartition(1)
+    plan = scan_secrets(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_extract_all\(coalesce\(text#", plan)) == 2

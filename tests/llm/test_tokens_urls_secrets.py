@@ -7,10 +7,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinnet.llm.bloom_cascade import build_cascade
 from kinnet.llm.piece_bpe import PieceModel, encode_digests
-from kinnet.llm.secret_scan import scan_secrets
+from kinnet.llm.secret_scan import randomness, scan_secrets
 from kinnet.llm.token_files import token_index, write_token_files
 from kinnet.llm.url_filter import judge_urls
 
@@ -141,3 +142,12 @@ def test_secrets_search_each_text_by_two_patterns(spark):
     docs = spark.createDataFrame([(1, "see x")], "doc_id int, text string").repartition(1)
     plan = scan_secrets(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"regexp_extract_all\(coalesce\(text#", plan)) == 2
+
+
+def test_randomness_places_each_symbol_once(spark):
+    # The credential is made up for this test.
+    tokens = spark.createDataFrame([("0" * 24,), ("q7Zt9LxV2mKc8RbW4nYp1HsD6gJf3TuA",)], "token string")
+    judged = tokens.select("token", randomness(F.col("token")).alias("p"))
+    assert judged._jdf.queryExecution().analyzed().toString().count("instr(") == 1
+    ordinary, secret = [r.p for r in judged.collect()]
+    assert ordinary < 0.001 and secret > 0.05
